@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from talentlake.session import ship_package
 from talentlake.vocab import (
     CONTRACT_CLT,
     CONTRACT_INTERNSHIP,
@@ -53,6 +54,7 @@ def _fold_series(texts: pd.Series) -> pd.Series:
 
 def fold_accents(c) -> Column:
     """Unicode NFKD, then drop every character of non-zero combining class."""
+    ship_package()
     return _fold_series(F.col(c) if isinstance(c, str) else c)
 
 
