@@ -83,9 +83,6 @@ def upper_text(c) -> Column:
 
 # ---------------------------------------------------------------- dates
 
-_EPOCH_ONE = F.lit("0001-01-01").cast("date")
-
-
 def normalize_published(c, as_of) -> Column:
     """Free-text publication date to ``dd/MM/yyyy`` text relative to ``as_of``.
 
@@ -107,7 +104,7 @@ def normalize_published(c, as_of) -> Column:
     iso = F.try_to_date(rest, "yyyy-MM-dd")
     digits = F.regexp_extract(rest, r"(?U)(\d+)", 1)
     days_back = F.when(digits != "", digits.try_cast("bigint"))
-    span = F.datediff(day, _EPOCH_ONE).cast("bigint")
+    span = F.datediff(day, F.lit("0001-01-01").cast("date")).cast("bigint")
     days_ago = F.when(
         days_back.isNotNull() & (days_back <= span),
         F.date_format(F.date_sub(day, days_back.cast("int")), PUBLISHED_FORMAT),
