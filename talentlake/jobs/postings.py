@@ -12,7 +12,7 @@ from talentlake.plans.gold import build_gold as gold_plan
 from talentlake.plans.silver import build_silver as silver_plan
 from talentlake.sources.layers import read_layer, write_layer
 from talentlake.sources.tables import read_bronze_as_landed, read_bronze_postings
-from talentlake.sources.workspace import new_run_folder
+from talentlake.sources.workspace import layer_folder
 
 
 def silver_rows(spark: SparkSession, folder: str, as_of: str = RUN_DAY, ignore_case: bool = False) -> DataFrame:
@@ -26,7 +26,8 @@ def gold_rows(spark: SparkSession, folder: str, as_of: str = RUN_DAY, **options)
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = new_run_folder(spark, name)
+    """Write ``df`` as the named layer, replacing the last build, and read it back."""
+    path = layer_folder(spark, name)
     write_layer(df, path)
     return read_layer(spark, path)
 

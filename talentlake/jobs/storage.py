@@ -7,6 +7,8 @@ and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from talentlake.sources.layers import promote_to_bronze as promote
 from talentlake.sources.layers import read_layer as read_parquet_layer
 from talentlake.sources.layers import write_layer as write_parquet_layer
 from talentlake.sources.tables import read_bronze_postings, read_detail_pages
-from talentlake.sources.workspace import new_run_folder
+from talentlake.sources.workspace import layer_folder, new_run_folder
 
 
 def write_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +73,15 @@ def promote_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return promote(spark, f"{root}/landing", f"{root}/bronze", BRONZE_SCHEMA)
 
 
-def daily_refresh(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
-    """Stored detail pages to gold through every layer under one root."""
-    root = new_run_folder(spark, "refresh")
-    return run_pipeline(spark, read_detail_pages(spark, folder), root, as_of)
+def daily_refresh(spark: SparkSession, folder: str, as_of: str = RUN_DAY, run_key: str | None = None) -> DataFrame:
+    """Stored detail pages to gold through every layer under one root.
+
+    Each call replaces the layers of the last run. Passing the ``run_key``
+    of a run that stopped resumes it after its last completed stage; by
+    default every call is a new run.
+    """
+    key = run_key if run_key is not None else f"{as_of}/{uuid.uuid4().hex}"
+    return run_pipeline(spark, read_detail_pages(spark, folder), layer_folder(spark, "refresh"), as_of, key)
 
 
 def silver_by_crawl_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,3 +34,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder under the shared root that no earlier run has used."""
     return f"{shared_root(spark).rstrip('/')}/talentlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def layer_folder(spark: SparkSession, name: str) -> str:
+    """The fixed folder of a named layer under the shared root; each build replaces it."""
+    return f"{shared_root(spark).rstrip('/')}/talentlake/layers/{name}"
