@@ -181,3 +181,65 @@ URL_LIFETIMES_SQL = """SELECT url, min(site) AS site, min(crawl_day) AS first_da
   count(DISTINCT crawl_day) AS days_seen, count(*) AS fetches FROM detail_pages GROUP BY 1"""
 NEW_URLS_PER_DAY_SQL = """SELECT crawl_day, site, count(*) AS new_urls FROM (
   SELECT url, site, min(crawl_day) AS crawl_day FROM detail_pages GROUP BY 1, 2) GROUP BY 1, 2"""
+
+# ------------------------------------------------------------ gold and skill reports
+
+_SKILL_TOKENS_OF_TEXT = (
+    f"list_filter(string_split_regex(coalesce(descricao_vaga, ''), '[ \\t\\n\\x0B\\f\\r]+'), "
+    f"lambda t: list_contains({SKILLS_LIST}, t))"
+)
+_SKILL_SUBSTRINGS_OF_TEXT = (
+    f"CASE WHEN descricao_vaga IS NULL THEN []::VARCHAR[] "
+    f"ELSE list_filter({SKILLS_LIST}, lambda s: contains(lower(descricao_vaga), lower(s))) END"
+)
+
+
+def gold_cte(skills_expr: str = _SKILL_TOKENS_OF_TEXT, require_skill: bool = False) -> str:
+    """WITH clause ending in a ``gold`` relation over the silver rules."""
+    keep = "WHERE len(principais_habilidades) > 0" if require_skill else ""
+    return silver_cte() + f""", base AS (SELECT *, {skills_expr} AS principais_habilidades FROM silver),
+s AS (SELECT * FROM base {keep}),
+gold AS (
+  SELECT s.*, t.media_salarial, l.n AS quantidade_vagas_por_localizacao, c.n AS quantidade_por_contrato,
+    e.n AS quantidade_por_nivel_experiencia, {work_mode('s.localizacao')} AS modalidade_trabalho,
+    w.share AS percentual_vagas, t.n AS quantidade_vagas_por_cargo
+  FROM s
+  LEFT JOIN (SELECT nome_vaga, avg(salario) AS media_salarial, count(*) AS n FROM s GROUP BY 1) t ON s.nome_vaga = t.nome_vaga
+  LEFT JOIN (SELECT localizacao, count(*) AS n FROM s GROUP BY 1) l ON s.localizacao = l.localizacao
+  LEFT JOIN (SELECT modelo_contrato, count(*) AS n FROM s GROUP BY 1) c ON s.modelo_contrato = c.modelo_contrato
+  LEFT JOIN (SELECT nivel_experiencia, count(*) AS n FROM s GROUP BY 1) e ON s.nivel_experiencia = e.nivel_experiencia
+  LEFT JOIN (SELECT m, count(*) / (SELECT count(*) FROM s) AS share
+             FROM (SELECT {work_mode('localizacao')} AS m FROM s) GROUP BY 1) w ON w.m = {work_mode('s.localizacao')})
+"""
+
+
+GOLD_COLUMNS_SQL = (
+    SILVER_COLUMNS_SQL + ", principais_habilidades, media_salarial, quantidade_vagas_por_localizacao, "
+    "quantidade_por_contrato, quantidade_por_nivel_experiencia, modalidade_trabalho, percentual_vagas, "
+    "quantidade_vagas_por_cargo"
+)
+GOLD_SQL = gold_cte() + f"SELECT {GOLD_COLUMNS_SQL} FROM gold"
+GOLD_SUBSTRING_SKILLS_SQL = gold_cte(_SKILL_SUBSTRINGS_OF_TEXT) + f"SELECT {GOLD_COLUMNS_SQL} FROM gold"
+GOLD_SKILLED_ONLY_SQL = gold_cte(require_skill=True) + f"SELECT {GOLD_COLUMNS_SQL} FROM gold"
+
+SKILLS_PER_DESCRIPTION_SQL = silver_cte() + f"""SELECT descricao_vaga, list_sort(flatten(list(toks))) AS skills
+FROM (SELECT descricao_vaga, {_SKILL_TOKENS_OF_TEXT} AS toks FROM silver)
+WHERE len(toks) > 0 GROUP BY 1"""
+
+_ROW_SKILLS = "SELECT id, nome_vaga, unnest(list_distinct(principais_habilidades)) AS skill FROM gold"
+SKILL_COUNTS_SQL = gold_cte() + """SELECT skill, count(*) AS postings, sum(m) AS mentions FROM (
+  SELECT id, skill, len(list_filter(principais_habilidades, lambda x: x = skill)) AS m
+  FROM (SELECT id, principais_habilidades, unnest(list_distinct(principais_habilidades)) AS skill FROM gold))
+GROUP BY 1"""
+SKILL_PAIR_COUNTS_SQL = gold_cte() + f"""SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+FROM ({_ROW_SKILLS}) a JOIN ({_ROW_SKILLS}) b ON a.id = b.id AND a.skill < b.skill GROUP BY 1, 2"""
+TOP_SKILLS_PER_TITLE_SQL = gold_cte() + f"""SELECT nome_vaga, CAST(rank AS INTEGER) AS rank, skill, postings FROM (
+  SELECT nome_vaga, skill, postings, row_number() OVER (PARTITION BY nome_vaga ORDER BY postings DESC, skill) AS rank
+  FROM (SELECT nome_vaga, skill, count(*) AS postings FROM ({_ROW_SKILLS}) GROUP BY 1, 2))
+WHERE rank <= 5"""
+TITLE_PROFILES_SQL = gold_cte() + f"""SELECT p.nome_vaga, p.postings, p.remote_share, p.media_salarial, t.top_skill
+FROM (SELECT nome_vaga, count(*) AS postings, avg(CASE WHEN modalidade_trabalho = 'Home Office' THEN 1.0 ELSE 0.0 END) AS remote_share,
+        avg(salario) AS media_salarial FROM gold GROUP BY 1) p
+LEFT JOIN (SELECT nome_vaga, arg_min(skill, (-postings, skill)) AS top_skill
+           FROM (SELECT nome_vaga, skill, count(*) AS postings FROM ({_ROW_SKILLS}) GROUP BY 1, 2) GROUP BY 1) t
+ON p.nome_vaga = t.nome_vaga"""
