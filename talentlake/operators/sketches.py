@@ -56,6 +56,12 @@ def frequent_values(df: DataFrame, key: str, min_share: float, name: str = "post
     ).select(key, name)
 
 
+def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on ``key`` where null matches null (a group of its own)."""
+    r = right.withColumnRenamed(key, "__rk")
+    return left.join(r, left[key].eqNullSafe(r["__rk"]), how).drop("__rk")
+
+
 def exact_median(df: DataFrame, key: str, value: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per ``key``: n, exact median, min and max of non-null ``value``.
 
@@ -80,7 +86,7 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = QUANTILE_A
     )
     # k1 and k2 are the 1-based middle ranks (equal for odd n).
     stats = stats.withColumn("k1", F.floor((F.col("n") + 1) / 2)).withColumn("k2", F.floor(F.col("n") / 2) + 1)
-    joined = rows.join(stats.select(key, "lo", "hi"), key)
+    joined = join_on_key(rows, stats.select(key, "lo", "hi"), key)
     below = joined.groupBy(key).agg(F.sum((F.col("v") < F.col("lo")).cast("long")).alias("below"))
     band = (
         joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -89,13 +95,13 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = QUANTILE_A
     )
     w = Window.partitionBy(key).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = band.withColumn("upto", F.sum("c").over(w))
-    ranked = ranked.join(below, key).withColumn("upto", F.col("upto") + F.col("below"))
-    ranked = ranked.join(stats.select(key, "k1", "k2"), key)
+    ranked = join_on_key(ranked, below, key).withColumn("upto", F.col("upto") + F.col("below"))
+    ranked = join_on_key(ranked, stats.select(key, "k1", "k2"), key)
     picks = ranked.groupBy(key).agg(
         F.min_by("v", F.when(F.col("upto") >= F.col("k1"), F.col("upto"))).alias("m1"),
         F.min_by("v", F.when(F.col("upto") >= F.col("k2"), F.col("upto"))).alias("m2"),
     )
-    return stats.join(picks, key, "left").select(
+    return join_on_key(stats, picks, key, "left").select(
         key,
         F.col("n"),
         ((F.col("m1") + F.col("m2")) / 2).alias("median"),

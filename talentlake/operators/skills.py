@@ -117,6 +117,7 @@ def title_market_profile(gold: DataFrame) -> DataFrame:
     top = title_skill_counts(gold).groupBy("nome_vaga").agg(
         F.min_by("skill", F.struct(-F.col("postings"), F.col("skill"))).alias("top_skill")
     )
-    return base.join(top, "nome_vaga", "left").select(
+    top = top.withColumnRenamed("nome_vaga", "__title")
+    return base.join(top, base["nome_vaga"].eqNullSafe(top["__title"]), "left").select(
         "nome_vaga", "postings", "remote_share", "media_salarial", "top_skill"
     )
