@@ -13,7 +13,8 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -39,6 +40,27 @@ _DROP_COMBINING = {
 }
 
 
+def _code_point_ranges(points):
+    ranges, start, prev = [], None, None
+    for cp in sorted(points):
+        if start is None:
+            start = prev = cp
+        elif cp == prev + 1:
+            prev = cp
+        else:
+            ranges.append((start, prev))
+            start = prev = cp
+    if start is not None:
+        ranges.append((start, prev))
+    return ranges
+
+
+# The same code points as one RE2 character class, for vectorized removal.
+COMBINING_CLASS = "[" + "".join(
+    f"\\x{{{a:x}}}-\\x{{{b:x}}}" if a != b else f"\\x{{{a:x}}}" for a, b in _code_point_ranges(_DROP_COMBINING)
+) + "]"
+
+
 def fold_text(text):
     """NFKD form of ``text`` without combining characters; None and '' pass."""
     if not text:
@@ -46,16 +68,24 @@ def fold_text(text):
     return unicodedata.normalize("NFKD", text).translate(_DROP_COMBINING)
 
 
-@F.pandas_udf(StringType())
-def _fold_series(texts: pd.Series) -> pd.Series:
-    folded = texts.str.normalize("NFKD").str.translate(_DROP_COMBINING)
-    return folded.where(texts.notna(), None)
+def fold_array(texts: pa.Array) -> pa.Array:
+    """``fold_text`` over an Arrow string array, in Arrow's C++ kernels."""
+    return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), pattern=COMBINING_CLASS, replacement="")
+
+
+@F.arrow_udf(StringType())
+def _fold_arrow(texts: pa.Array) -> pa.Array:
+    return fold_array(texts)
 
 
 def fold_accents(c) -> Column:
-    """Unicode NFKD, then drop every character of non-zero combining class."""
+    """Unicode NFKD, then drop every character of non-zero combining class.
+
+    Runs as an Arrow UDF: batches of strings are normalized and cleaned by
+    Arrow compute kernels without turning values into Python objects.
+    """
     ship_package()
-    return _fold_series(F.col(c) if isinstance(c, str) else c)
+    return _fold_arrow(F.col(c) if isinstance(c, str) else c)
 
 
 # ---------------------------------------------------------------- white space
