@@ -12,17 +12,23 @@ from talentlake.plans.gold import build_gold as gold_plan
 from talentlake.plans.silver import build_silver as silver_plan
 from talentlake.sources.layers import read_layer, write_layer
 from talentlake.sources.tables import read_bronze_as_landed, read_bronze_postings
-from talentlake.sources.workspace import layer_folder
+from talentlake.sources.workspace import layer_folder, stored
 
 
-def silver_rows(spark: SparkSession, folder: str, as_of: str = RUN_DAY, ignore_case: bool = False) -> DataFrame:
-    """Silver rows of the bronze table, as a lazy plan."""
-    return silver_plan(read_bronze_as_landed(spark, folder), as_of, ignore_case=ignore_case)
+def silver_rows(spark: SparkSession, folder: str, as_of: str = RUN_DAY, ignore_case: bool = False,
+                store: bool = False) -> DataFrame:
+    """Silver rows of the bronze table: a lazy plan, or with ``store`` a stored table.
+
+    Store silver when several branches of a plan read it (join-backs,
+    shares over all rows, gold), so it is cleaned once.
+    """
+    silver = silver_plan(read_bronze_as_landed(spark, folder), as_of, ignore_case=ignore_case)
+    return stored(spark, silver, "silver-rows") if store else silver
 
 
 def gold_rows(spark: SparkSession, folder: str, as_of: str = RUN_DAY, **options) -> DataFrame:
-    """Gold rows over the silver rows of the bronze table, as a lazy plan."""
-    return gold_plan(silver_rows(spark, folder, as_of), **options)
+    """Gold rows built from stored silver rows of the bronze table."""
+    return gold_plan(silver_rows(spark, folder, as_of, store=True), **options)
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -138,27 +144,27 @@ def avg_salary_by_title(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_avg_salary(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.with_avg_salary(silver_rows(spark, folder))
+    return metrics.with_avg_salary(silver_rows(spark, folder, store=True))
 
 
 def with_location_count(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.with_location_count(silver_rows(spark, folder))
+    return metrics.with_location_count(silver_rows(spark, folder, store=True))
 
 
 def with_contract_count(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.with_contract_count(silver_rows(spark, folder))
+    return metrics.with_contract_count(silver_rows(spark, folder, store=True))
 
 
 def with_seniority_count(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.with_seniority_count(silver_rows(spark, folder))
+    return metrics.with_seniority_count(silver_rows(spark, folder, store=True))
 
 
 def with_title_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.with_title_demand(silver_rows(spark, folder))
+    return metrics.with_title_demand(silver_rows(spark, folder, store=True))
 
 
 def with_work_mode_share(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.with_work_mode_share(silver_rows(spark, folder))
+    return metrics.with_work_mode_share(silver_rows(spark, folder, store=True))
 
 
 # ------------------------------------------------------------ skills
@@ -198,7 +204,7 @@ def title_market_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ other reports
 
 def top_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return market.top_companies(silver_rows(spark, folder))
+    return market.top_companies(silver_rows(spark, folder, store=True))
 
 
 def seniority_by_work_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +212,7 @@ def seniority_by_work_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benefit_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return market.benefit_frequency(silver_rows(spark, folder))
+    return market.benefit_frequency(silver_rows(spark, folder, store=True))
 
 
 def posting_age_days(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:

@@ -39,3 +39,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def layer_folder(spark: SparkSession, name: str) -> str:
     """The fixed folder of a named layer under the shared root; each build replaces it."""
     return f"{shared_root(spark).rstrip('/')}/talentlake/layers/{name}"
+
+
+def stored(spark: SparkSession, df, name: str):
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the branches scan stored columns instead of recomputing it; it also
+    cuts the lineage.
+    """
+    path = new_run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
