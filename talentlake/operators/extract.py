@@ -20,6 +20,7 @@ from talentlake import layouts as L
 from talentlake.functions import html as H
 from talentlake.schema import EXTRACTED_FIELDS
 from talentlake.session import ship_package
+from talentlake.sources.tables import spread
 from talentlake.vocab import SITE_B_DEFAULT_CONTRACT, SITE_B_DEFAULT_SALARY
 
 # Raw elements the parse returns for every detail page.
@@ -62,6 +63,7 @@ def _elements_schema(pages: DataFrame) -> StructType:
 
 def parse_detail_pages(pages: DataFrame) -> DataFrame:
     """Each page row with its raw layout elements instead of its HTML."""
+    pages = spread(pages)
     keep = [c for c in pages.columns if c != "html"]
 
     def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -263,7 +265,7 @@ def listing_cards(listing_pages: DataFrame) -> DataFrame:
             yield out
 
     ship_package(listing_pages.sparkSession)
-    parsed = listing_pages.mapInPandas(parse_batches, schema)
+    parsed = spread(listing_pages).mapInPandas(parse_batches, schema)
     return parsed.select(*keep, F.posexplode("cards").alias("__pos", "__card")).select(
         *keep,
         (F.col("__pos") + 1).cast("int").alias("position"),

@@ -18,6 +18,22 @@ from talentlake.schema import (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the cluster when it arrives in fewer partitions.
+
+    A table stored as one large file is scanned as one partition, which
+    would leave the per-row work (HTML parsing, text folding, splitting) to
+    one task. Inputs that already span the cluster are left alone, so at
+    scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -31,16 +47,16 @@ def read_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(DETAIL_PAGES_SCHEMA).parquet(table_path(folder, "detail_pages"))
+    return spread(spark.read.schema(DETAIL_PAGES_SCHEMA).parquet(table_path(folder, "detail_pages")))
 
 
 def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(LISTING_PAGES_SCHEMA).parquet(table_path(folder, "listing_pages"))
+    return spread(spark.read.schema(LISTING_PAGES_SCHEMA).parquet(table_path(folder, "listing_pages")))
 
 
 def read_bronze_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze postings exactly as stored, '' and null kept apart."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(table_path(folder, "bronze_postings"))
+    return spread(spark.read.schema(BRONZE_SCHEMA).parquet(table_path(folder, "bronze_postings")))
 
 
 def empty_as_null(df: DataFrame, columns=None) -> DataFrame:
