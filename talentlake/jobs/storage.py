@@ -95,13 +95,20 @@ def silver_by_crawl_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl-day batches merged in day order into a url-keyed target."""
+    """Crawl-day batches merged in day order into a url-keyed target.
+
+    Accepted rows are stored once, partitioned by crawl day, so each batch
+    reads only its own partition.
+    """
     root = new_run_folder(spark, "current")
     accepted = extract_with_pages(spark, read_detail_pages(spark, folder), f"{root}/work")
+    batches = f"{root}/batches"
+    INC.write_days(accepted.select("crawl_day", *INC.CURRENT_COLUMNS), batches)
+    stored_batches = read_parquet_layer(spark, batches)
     target = f"{root}/target"
     # the distinct crawl days: one small row per calendar day
-    days = [r[0] for r in accepted.select("crawl_day").distinct().orderBy("crawl_day").collect()]
+    days = [r[0] for r in stored_batches.select("crawl_day").distinct().orderBy("crawl_day").collect()]
     version = 0
     for day in days:
-        version = INC.merge_batch(spark, target, accepted.filter(F.col("crawl_day") == F.lit(day)), version)
+        version = INC.merge_batch(spark, target, stored_batches.filter(F.col("crawl_day") == F.lit(day)), version)
     return INC.read_current(spark, target, version)
