@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,17 +27,15 @@ def dedupe_postings(df: DataFrame, subset=None, order_by: str = "id") -> DataFra
 
     By default rows equal in every column (null equal to null) count once.
     With ``subset``, one row per distinct value of those columns survives:
-    the one with the lowest ``order_by``. The window is partitioned by the
-    subset key, so it needs a key that is not one hot value.
+    the one with the lowest ``order_by`` (nulls last). ``min_by`` aggregates
+    partially on every task, so a hot key sends one candidate per task to
+    the shuffle instead of all its rows.
     """
     if subset is None:
         return df.dropDuplicates()
-    w = Window.partitionBy(*subset).orderBy(F.col(order_by).asc_nulls_last())
-    return (
-        df.withColumn("__rank", F.row_number().over(w))
-        .filter(F.col("__rank") == 1)
-        .drop("__rank")
-    )
+    rank = F.struct(F.col(order_by).isNull().alias("__null"), F.col(order_by).alias("__v"))
+    best = df.groupBy(*subset).agg(F.min_by(F.struct(*[F.col(c) for c in df.columns]), rank).alias("__row"))
+    return best.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
 def role_pattern(roles=ROLES) -> str:

@@ -71,3 +71,13 @@ def test_silver_plan_folds_in_arrow_batches_only(spark, data_dir):
     plan = plan_of(silver_rows(spark, os.path.join(data_dir, "sf0.001")))
     assert "BatchEvalPython" not in plan
     assert "ArrowEvalPython" in plan
+
+
+def test_dedupe_by_subset_keeps_lowest_id(spark):
+    from talentlake.operators.clean import dedupe_postings
+
+    rows = [(3, "a", "x"), (1, "a", "y"), (2, "b", "z"), (None, "b", "w"), (5, None, "v"), (4, None, "u")]
+    df = spark.createDataFrame(rows, "id long, nome_vaga string, empresa string")
+    got = {(r.id, r.nome_vaga, r.empresa) for r in dedupe_postings(df, subset=["nome_vaga"]).collect()}
+    assert got == {(1, "a", "y"), (2, "b", "z"), (4, None, "u")}
+    assert dedupe_postings(df.union(df)).count() == len(rows)
