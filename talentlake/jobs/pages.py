@@ -149,3 +149,8 @@ def cross_site_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return both.filter(F.col("urls_a").isNotNull() & F.col("urls_b").isNotNull()).select(
         "title_key", "company_key", F.col("urls_a").cast("bigint"), F.col("urls_b").cast("bigint")
     )
+
+
+def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why pages are rejected: how many lack each required element, per day and site."""
+    return X.reject_reasons(_postings(spark, folder))

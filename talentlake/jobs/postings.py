@@ -221,3 +221,13 @@ def posting_age_days(spark: SparkSession, folder: str, as_of: str = RUN_DAY) ->
 
 def postings_by_publication_week(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
     return market.postings_by_publication_week(posting_age_days(spark, folder, as_of))
+
+
+def salary_by_work_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay by work mode and seniority: counts, mean and exact median salary."""
+    return market.salary_by_work_mode(silver_rows(spark, folder, store=True))
+
+
+def skills_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand for each skill over time: mentions per publication week."""
+    return market.skills_by_week(gold_rows(spark, folder))

@@ -243,3 +243,13 @@ FROM (SELECT nome_vaga, count(*) AS postings, avg(CASE WHEN modalidade_trabalho
 LEFT JOIN (SELECT nome_vaga, arg_min(skill, (-postings, skill)) AS top_skill
            FROM (SELECT nome_vaga, skill, count(*) AS postings FROM ({_ROW_SKILLS}) GROUP BY 1, 2) GROUP BY 1) t
 ON p.nome_vaga = t.nome_vaga"""
+
+PAY_BY_WORK_MODE_SQL = silver_cte() + f"""SELECT {work_mode('localizacao')} AS modalidade_trabalho, nivel_experiencia,
+  count(*) AS postings, count(salario) AS with_salary, avg(salario) AS mean_salary,
+  quantile_cont(salario, 0.5) AS median_salary
+FROM silver GROUP BY 1, 2"""
+_WEEK = "CAST(date_trunc('week', CASE WHEN regexp_full_match(data_publicacao, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(data_publicacao, '%d/%m/%Y') AS DATE) END) AS DATE)"
+WEEKLY_SKILL_MENTIONS_SQL = gold_cte() + f"""SELECT week_start, skill, count(*) AS postings, sum(m) AS mentions FROM (
+  SELECT {_WEEK} AS week_start, skill, len(list_filter(principais_habilidades, lambda x: x = skill)) AS m
+  FROM (SELECT data_publicacao, principais_habilidades, unnest(list_distinct(principais_habilidades)) AS skill FROM gold))
+GROUP BY 1, 2"""

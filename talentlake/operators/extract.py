@@ -287,3 +287,12 @@ def cards_per_search(cards: DataFrame, searches: DataFrame) -> DataFrame:
         .join(counts, "search_rank", "left")
         .select("search_rank", "site", "search", F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"))
     )
+
+
+def reject_reasons(postings: DataFrame) -> DataFrame:
+    """Page rows missing each required element, per (crawl_day, site, element)."""
+    return (
+        postings.select("crawl_day", "site", F.explode("missing").alias("element"))
+        .groupBy("crawl_day", "site", "element")
+        .agg(F.count(F.lit(1)).alias("pages"))
+    )

@@ -78,3 +78,41 @@ def postings_by_publication_week(ages: DataFrame) -> DataFrame:
     return ages.groupBy(F.date_trunc("week", "published").cast("date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("postings")
     )
+
+
+def salary_by_work_mode(silver: DataFrame) -> DataFrame:
+    """Per (work mode, seniority): postings, postings with a salary, mean and exact median salary."""
+    from talentlake.operators.sketches import exact_median
+
+    labeled = silver.select(
+        T.classify_work_mode("localizacao").alias("modalidade_trabalho"), "nivel_experiencia", "salario"
+    ).withColumn("__k", F.struct("modalidade_trabalho", "nivel_experiencia"))
+    counts = labeled.groupBy("__k").agg(
+        F.count(F.lit(1)).alias("postings"), F.avg("salario").alias("mean_salary")
+    )
+    medians = exact_median(labeled, "__k", "salario").select("__k", F.col("n").alias("with_salary"), F.col("median").alias("median_salary"))
+    joined = counts.join(medians, "__k", "left")
+    return joined.select(
+        F.col("__k.modalidade_trabalho").alias("modalidade_trabalho"),
+        F.col("__k.nivel_experiencia").alias("nivel_experiencia"),
+        "postings",
+        F.coalesce("with_salary", F.lit(0)).cast("bigint").alias("with_salary"),
+        "mean_salary",
+        "median_salary",
+    )
+
+
+def skills_by_week(gold: DataFrame) -> DataFrame:
+    """Skill mentions and postings naming each skill, per publication week (Monday start).
+
+    Rows without a valid publication date form the week null.
+    """
+    week = F.date_trunc("week", T.parse_published("data_publicacao")).cast("date")
+    per_row = gold.select(
+        week.alias("week_start"),
+        F.explode(F.array_distinct("principais_habilidades")).alias("skill"),
+        F.col("principais_habilidades").alias("all"),
+    ).select("week_start", "skill", F.size(F.filter("all", lambda x: x == F.col("skill"))).alias("m"))
+    return per_row.groupBy("week_start", "skill").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("m").cast("bigint").alias("mentions")
+    )

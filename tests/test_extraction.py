@@ -193,3 +193,14 @@ def test_ids_are_gap_free_in_search_order(spark):
     ordered = sorted(out, key=lambda r: r.id)
     keys = [(r.search_rank, r.position, r.page_id) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_reject_reasons_count_each_missing_element(spark):
+    pages = frame(spark, [
+        (10, "A", 1, 1, page_a(dict(A_FIELDS, title=None, location=None))),
+        (11, "A", 1, 2, page_a(dict(A_FIELDS, title=None))),
+        (12, "A", 1, 3, page_a(A_FIELDS)),
+        (13, "B", 4, 1, page_b(dict(B_FIELDS, company=None))),
+    ])
+    got = {(r.site, r.element): r.pages for r in X.reject_reasons(X.with_posting_fields(X.parse_detail_pages(pages))).collect()}
+    assert got == {("A", "title"): 2, ("A", "location"): 1, ("B", "company"): 1}

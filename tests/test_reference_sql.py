@@ -69,6 +69,8 @@ GOLD_CASES = [
     (postings.skill_pairs, R.SKILL_PAIR_COUNTS_SQL),
     (postings.top_skills_by_title, R.TOP_SKILLS_PER_TITLE_SQL),
     (postings.title_market_profile, R.TITLE_PROFILES_SQL),
+    (postings.salary_by_work_mode, R.PAY_BY_WORK_MODE_SQL),
+    (postings.skills_by_week, R.WEEKLY_SKILL_MENTIONS_SQL),
 ]
 
 
