@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from talentlake.plans.extraction import extract_batch, landing_rows
 from talentlake.plans.gold import build_gold

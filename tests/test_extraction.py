@@ -7,7 +7,6 @@ import html
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from talentlake.functions import html as H
 from talentlake.operators import extract as X

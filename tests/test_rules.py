@@ -1,6 +1,5 @@
 """Hand-worked cases for each text rule, run through the Spark expressions."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from talentlake.functions import skills as S
