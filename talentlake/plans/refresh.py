@@ -11,7 +11,9 @@ Stages run in order, each replacing its layer under one root folder:
 After a stage succeeds a marker records it for the run key. A restart
 skips the leading stages whose markers carry the same run key and reruns
 everything from the first stage that did not finish, so a stopped run and
-an uninterrupted one leave the same layers. A stage that fails raises; the
+an uninterrupted one leave the same layers. Only the leading run of done
+markers counts, so markers a rerun stage leaves behind further down are
+never trusted. A stage that fails raises; the
 later stages do not run.
 """
 
@@ -106,7 +108,6 @@ def run_pipeline(
     for stage in STAGES:
         if stage in done:
             continue
-        _mark(spark, paths, stage, key, "running")
         _run_stage(spark, stage, pages, paths, as_of)
         _mark(spark, paths, stage, key, "done")
         if stage == stop_after:
