@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import bpe, chunk_dedup, line_dedup, mixing
+from talentlake.llm import bpe, chunk_dedup, line_dedup, mixing, near_dedup
 from talentlake.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -52,3 +52,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.repetitions(docs, weights=(5, 2, 1), max_epochs=3).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that are near copies of each other, and which one stays."""
+    return near_dedup.near_copy_classes(read_table(spark, folder, "documents"))
