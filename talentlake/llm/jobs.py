@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import bpe, chunk_dedup, line_dedup, mixing, near_dedup
+from talentlake.llm import bpe, chunk_dedup, line_dedup, mixing, near_dedup, toxicity
 from talentlake.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -57,3 +57,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that are near copies of each other, and which one stays."""
     return near_dedup.near_copy_classes(read_table(spark, folder, "documents"))
+
+
+def fold(doc_id: str = "doc_id") -> Column:
+    """Documents are dealt into five folds by their id, to hold some out from learning."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learnt from the labelled documents outside fold 0."""
+    known = labels.filter(fold() != 0).select("doc_id", "toxic")
+    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; those of fold 0 are held out, to measure accuracy on them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        F.coalesce(fold() == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_marks",
+    )

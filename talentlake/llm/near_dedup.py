@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.rows import ROW, numbered, without
-from talentlake.llm.words import MULTIPLIER, mixed, powers, text_bytes, word_hashes
+from talentlake.llm.words import MULTIPLIER, mixed, powers, slices, text_bytes, word_hashes
 from talentlake.operators.graph import connected_components
 from talentlake.session import ship_package
 from talentlake.sources.workspace import stored
@@ -110,7 +110,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, before: np.ndarray, k:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         words, starts = word_hashes(*text_bytes(batch.column("text")))
         found, before = shingles(words, starts)
         signed = signatures(found, np.ones(len(found)), before)
@@ -137,7 +137,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found, before = shingles(*word_hashes(*text_bytes(batch.column("text"))))
         sets = [np.unique(found[a:b]) for a, b in zip(before[:-1], before[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,8 @@ depends on its bytes alone, so equal words have equal hashes in every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,8 @@ import pyarrow.compute as pc
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 CHUNK_BYTES = 1 << 20
+# Limits on what a task works on at once.
+SLICE_ROWS, SLICE_BYTES = 512, 4 << 20
 
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWERED = _BYTE_VALUES.copy()
@@ -38,6 +42,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut at SLICE_ROWS rows or SLICE_BYTES of text, whichever comes first."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        first, size = 0, 0
+        for i, n in enumerate(sizes.tolist()):
+            if i > first and (i - first == SLICE_ROWS or size + n > SLICE_BYTES):
+                yield batch.slice(first, i - first)
+                first, size = i, 0
+            size += n
+        if len(sizes):
+            yield batch.slice(first)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes one after another, and where each starts (and the last ends)."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
