@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import bpe, chunk_dedup, line_dedup, mixing, near_dedup, toxicity
+from talentlake.llm import (
+    bpe,
+    chunk_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    near_dedup,
+    passages,
+    toxicity,
+    vectors,
+)
+from talentlake.llm import personal_data as personal_data_finder
 from talentlake.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -81,3 +92,48 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
         "toxic_marks",
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when passages of 50 bytes or more that an earlier one has are cut."""
+    return passages.drop_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from all but fold 1."""
+    docs = read_table(spark, folder, "documents")
+    return language_model.score_texts(docs, train=fold() != 1).select(
+        "doc_id",
+        (~F.col("train")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return vectors.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data_finder.find(docs, personal_data_finder.train(docs)).drop("text")
+
+    def told(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *[
+            F.expr(f"size(filter(base_spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
+            for kind in personal_data_finder.KINDS
+        ],
+        F.sha2(told("base_spans"), 256).alias("base_sha256"),
+        told("spans").alias("spans"),
+    )

@@ -43,7 +43,7 @@ STEMS = (4, 5, 6)
 # A mark's link with the labels must be this strong (log-likelihood ratio), so that hardly any
 # of a million rare words passes by chance.
 LEAST_EVIDENCE = 25.0
-LEAST_WEIGHT = 2.0
+LEAST_WEIGHT = 4.5
 # More evidence than this does not raise a score.
 EVIDENCE_CAP = 20.0
 MEMO_WORDS = 500_000
