@@ -9,6 +9,7 @@ hold about ``BLOCK_BYTES`` of text each; their number grows with the input.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,15 @@ def in_blocks(df: DataFrame, doc_id: str = "doc_id", text: str = "text", **more:
     return docs, n
 
 
+def pack(values: np.ndarray | bytes) -> bytes:
+    """Values as compressed bytes: counts, flags and text shrink far more than in a shuffle's own blocks."""
+    return zlib.compress(values if isinstance(values, bytes) else np.ascontiguousarray(values), 1)
+
+
+def unpack(sent: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(sent), dtype)
+
+
 def in_order(table: pa.Table) -> pa.Table:
     """A block's rows in an order that does not depend on how they arrived."""
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.llm.blocks import by_part, in_blocks, in_order
+from talentlake.llm.blocks import by_part, in_blocks, in_order, pack, unpack
 from talentlake.llm.words import MULTIPLIER, mixed, text_bytes, word_hashes
 from talentlake.session import ship_package
 from talentlake.sources.workspace import stored
@@ -29,6 +29,7 @@ END = np.uint64(1)
 BUCKETS = 64
 # Ratios of the two parts' probabilities are counted in steps of an eighth of a power of two.
 STEPS, LOWEST, RATIOS = 8, -40, 800
+MOST = (1 << 31) - 1  # counts sent back stop here; the totals don't
 SENT_BYTES = 6  # of each hash; which part it belongs to tells more
 
 
@@ -65,7 +66,7 @@ class Tokens:
             known = np.zeros(len(different))
             for part, sent in zip(answers.column("part").to_pylist(), answers.column(name), strict=True):
                 if part in found:
-                    known[order[found[part]]] = np.frombuffer(sent.as_py(), np.int64)
+                    known[order[found[part]]] = unpack(sent.as_py(), np.int32)
             out.append((known, known[which]))
         return out[0][1], out[0][0][self.context], out[1][1]
 
@@ -79,8 +80,8 @@ def _ask(parts: int):
             count = np.bincount(which, block.train, len(different)).astype(np.int32)
             short = (different // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
             for part, at in found.items():
-                row = rows.setdefault(part, [b""] * 4)
-                row[2 * k], row[2 * k + 1] = short[order[at]].tobytes(), count[order[at]].tobytes()
+                row = rows.setdefault(part, [b"", pack(b"")] * 2)
+                row[2 * k], row[2 * k + 1] = short[order[at]].tobytes(), pack(count[order[at]])
         columns = list(zip(*rows.values(), strict=True)) or [()] * 4
         return pa.table(
             {
@@ -103,12 +104,12 @@ def _answer(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, SENT_BYTES) for x in table.column(name)]
         hashes = np.zeros((sum(map(len, sent)), 8), np.uint8)
         hashes[:, :SENT_BYTES] = np.concatenate(sent)
-        own = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table.column(counted)])
+        own = np.concatenate([unpack(x.as_py(), np.int32) for x in table.column(counted)])
         _, which = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
         total = np.bincount(which, own).astype(np.int64)
         totals[name] = int((total > 0).sum()), int(total.sum())
         cuts = np.cumsum([len(x) for x in sent])[:-1]
-        back[name] = pa.array([x.tobytes() for x in np.split(total[which], cuts)], pa.binary())
+        back[name] = pa.array([pack(x) for x in np.split(total[which].clip(max=MOST).astype(np.int32), cuts)], pa.binary())
     n = len(table)
     return pa.table(
         {

@@ -22,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from talentlake.llm.blocks import by_part, in_blocks, in_order
+from talentlake.llm.blocks import by_part, in_blocks, in_order, pack, unpack
 from talentlake.llm.words import mixed, text_bytes
 from talentlake.session import ship_package
 
 LENGTH = 50
 SHALLOW = 16
+SENT_BYTES = 6  # of each hash; which part it belongs to tells more
 LAST = np.iinfo(np.int64).max
 
 
@@ -91,7 +92,8 @@ def _ask(parts: int):
         last = np.append(first[1:], len(hashes)) - 1 if len(first) else first
         several, hashes = owner[first] != owner[last], hashes[first]
         order, found = by_part(hashes, parts)
-        rows = [(p, hashes[order[s]].tobytes(), several[order[s]].tobytes()) for p, s in found]
+        short = (hashes // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+        rows = [(p, short[order[s]].tobytes(), pack(np.packbits(several[order[s]]))) for p, s in found]
         part, sent, flags = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.table(
             {
@@ -106,14 +108,18 @@ def _ask(parts: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """To each block, those of its hashes that several documents have."""
-    sent = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")]
-    several = np.concatenate([np.frombuffer(x.as_py(), bool) for x in table.column("several")])
-    _, which, count = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    """To each block, which of its hashes several documents have."""
+    sent = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, SENT_BYTES) for x in table.column("hashes")]
+    several = np.concatenate(
+        [np.unpackbits(unpack(x.as_py(), np.uint8))[: len(h)] for x, h in zip(table.column("several"), sent, strict=True)]
+    )
+    hashes = np.zeros((len(several), 8), np.uint8)
+    hashes[:, :SENT_BYTES] = np.concatenate(sent)
+    _, which, count = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True, return_counts=True)
     shared = (count > 1) | (np.bincount(which, several) > 0)
     cuts = np.cumsum([len(x) for x in sent])[:-1]
-    back = [h[keep].tobytes() for h, keep in zip(sent, np.split(shared[which], cuts), strict=True)]
-    return pa.table({"block": table.column("block"), "shared": pa.array(back, pa.binary())})
+    back = [pack(np.packbits(x)) for x in np.split(shared[which], cuts)]
+    return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(back, pa.binary())})
 
 
 def _send(parts: int):
@@ -123,8 +129,14 @@ def _send(parts: int):
         data, starts = _bytes_of(table)
         docs = _doc_ids(table)
         hashes, text, first, count = stretches(data, starts)
-        shared = np.frombuffer(b"".join(x.as_py() for x in answers.column("shared")), np.uint64)
-        keep = np.isin(hashes, shared)
+        different, which = np.unique(hashes, return_inverse=True)
+        order, asked = by_part(different, parts)
+        shared = np.zeros(len(different), bool)
+        asked = dict(asked)
+        for p, sent in zip(answers.column("part").to_pylist(), answers.column("shared"), strict=True):
+            own = order[asked[p]]
+            shared[own] = np.unpackbits(unpack(sent.as_py(), np.uint8))[: len(own)]
+        keep = shared[which]
         rows: dict[int, tuple[dict[bytes, int], list[int], list[tuple[int, int]]]] = {}
         part = (hashes[keep] % np.uint64(parts)).tolist()
         raw = data.tobytes()
@@ -138,9 +150,10 @@ def _send(parts: int):
             {
                 "part": pa.array(rows.keys(), pa.int64()),
                 "block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64()),
-                "pieces": pa.array([list(r[0]) for r in rows.values()], pa.list_(pa.binary())),
+                "pieces": pa.array([pack(b"".join(r[0])) for r in rows.values()], pa.binary()),
+                "sizes": pa.array([pack(np.array([len(x) for x in r[0]], np.int32)) for r in rows.values()], pa.binary()),
                 "owners": pa.array([r[1] for r in rows.values()], pa.list_(pa.int64())),
-                "places": pa.array([np.array(r[2], np.int32).tobytes() for r in rows.values()], pa.binary()),
+                "places": pa.array([pack(np.array(r[2], np.int32)) for r in rows.values()], pa.binary()),
             }
         )
 
@@ -178,12 +191,10 @@ def equal_strings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _sort(table: pa.Table) -> pa.Table:
     """For every string of every piece, the smallest doc_id that has it."""
-    pieces = table.column("pieces").combine_chunks()
-    pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
-    flat = pieces.flatten()
+    own_sizes = [unpack(x.as_py(), np.int32) for x in table.column("sizes")]
+    sizes = np.concatenate(own_sizes).astype(np.int64)
     owners = np.concatenate([np.array(x.as_py(), np.int64) for x in table.column("owners")])
-    sizes = np.array([len(x.as_py()) for x in flat], np.int64)
-    data = np.frombuffer(b"".join(x.as_py() for x in flat), np.uint8)
+    data = np.concatenate([unpack(x.as_py(), np.uint8) for x in table.column("pieces")])
     strings = sizes - LENGTH + 1
     begin = np.cumsum(strings) - strings
     at = np.arange(strings.sum()) + np.repeat(np.cumsum(sizes) - sizes - begin, strings)
@@ -191,10 +202,10 @@ def _sort(table: pa.Table) -> pa.Table:
     least = np.minimum.reduceat(np.repeat(owners, strings)[order], new)
     out = np.empty(len(at), np.int64)
     out[order] = np.repeat(least, np.diff(np.append(new, len(at))))
-    per_row = np.cumsum([len(x) for x in pieces])
+    per_row = np.cumsum([len(x) for x in own_sizes])
     cuts = np.append(begin, len(at))[per_row]
-    back = [out[a:b].tobytes() for a, b in zip(np.append(0, cuts[:-1]), cuts, strict=True)]
-    counts = [strings[a:b].astype(np.int32).tobytes() for a, b in zip(np.append(0, per_row[:-1]), per_row, strict=True)]
+    back = [pack(out[a:b]) for a, b in zip(np.append(0, cuts[:-1]), cuts, strict=True)]
+    counts = [pack(strings[a:b].astype(np.int32)) for a, b in zip(np.append(0, per_row[:-1]), per_row, strict=True)]
     return pa.table(
         {
             "block": table.column("block"),
@@ -212,9 +223,9 @@ def _cut(table: pa.Table, found: pa.Table) -> pa.Table:
     docs = _doc_ids(table)
     turns = np.zeros(len(data) + 1, np.int64)
     for row in found.to_pylist():
-        places = np.frombuffer(row["places"], np.int32).reshape(-1, 2).astype(np.int64)
-        strings = np.frombuffer(row["strings"], np.int32).astype(np.int64)
-        first_docs = np.frombuffer(row["first_docs"], np.int64)
+        places = unpack(row["places"], np.int32).reshape(-1, 2).astype(np.int64)
+        strings = unpack(row["strings"], np.int32).astype(np.int64)
+        first_docs = unpack(row["first_docs"], np.int64)
         begin = np.cumsum(strings) - strings
         n = strings[places[:, 0]]
         nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -247,9 +258,9 @@ def drop_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "t
     docs, parts = in_blocks(df, doc_id, text)
     blocks = docs.groupBy("block")
     asked = blocks.applyInArrow(_ask(parts), "part long, block long, hashes binary, several binary")
-    answers = asked.groupBy("part").applyInArrow(_answer, "block long, shared binary")
+    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, shared binary")
     sent = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        _send(parts), "part long, block long, pieces array<binary>, owners array<long>, places binary"
+        _send(parts), "part long, block long, pieces binary, sizes binary, owners array<long>, places binary"
     )
     found = sent.groupBy("part").applyInArrow(
         _sort, "block long, places binary, strings binary, first_docs binary"

@@ -122,6 +122,8 @@ class ToxicityModel:
         return sum(self.weights[m] for m in known), known
 
     def probability(self, evidence: float) -> float:
+        if self.base == -math.inf:
+            return 0.0
         return 1 / (1 + math.exp(-min(max(self.base + self.slope * min(evidence, EVIDENCE_CAP), -30.0), 30.0)))
 
 
