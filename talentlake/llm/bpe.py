@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from talentlake.llm.words import slices
 from talentlake.session import ship_package
 
 SPLIT_PATTERN = (
@@ -30,7 +31,7 @@ SPLIT_PATTERN = (
 )
 
 # Merged pieces a Python worker remembers; it starts afresh when they are more.
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 700_000
 
 
 class ByteBPE:
@@ -149,7 +150,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(table.value, pattern)
-        for batch in batches:
+        for batch in slices(batches, text):
             column = batch.column(text)
             ids = [coder.encode(column[i].as_py() or "") for i in range(len(column))]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
