@@ -208,9 +208,11 @@ def labelled_words(texts: list[str]) -> tuple[list[list[str]], list[list[int]]]:
 
 
 def train(df: DataFrame, text: str = "text", max_texts: int = 2000) -> ShapeField:
-    """A field trained on ``max_texts`` texts at most that hold a digit, picked by a hash of the text."""
+    """A field trained on about ``max_texts`` texts that hold a digit or @, picked by a hash of the text."""
     telling = df.select(F.col(text).alias("t")).filter(F.col("t").rlike("[0-9@]") & (F.length("t") < 20_000))
-    rows = telling.orderBy(F.xxhash64("t"), "t").limit(max_texts).collect()
+    share = (max_texts << 20) // max(telling.count(), max_texts)
+    picked = telling.filter(F.pmod(F.xxhash64("t"), F.lit(1 << 20)) < share)
+    rows = picked.collect()  # about max_texts
     return train_field(*labelled_words([r.t for r in rows]))
 
 
