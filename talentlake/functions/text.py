@@ -141,7 +141,7 @@ def normalize_published(c, as_of) -> Column:
     )
     return (
         F.when(_blank(text), F.lit(None).cast("string"))
-        .when(rest.rlike(r"(?U)^\d{4}-\d{2}-\d{2}"), F.date_format(iso, PUBLISHED_FORMAT))
+        .when(rest.rlike(r"(?U)^\d{4}-\d{2}-\d{2}"), F.when(iso >= F.lit("0001-01-01").cast("date"), F.date_format(iso, PUBLISHED_FORMAT)))
         .when(lowered.contains("ha"), days_ago)
         .when(lowered.contains("ontem"), F.date_format(F.date_sub(day, 1), PUBLISHED_FORMAT))
         .when(lowered.contains("hoje"), F.date_format(day, PUBLISHED_FORMAT))

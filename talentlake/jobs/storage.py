@@ -7,7 +7,6 @@ and returns what it wrote, read back.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +75,14 @@ def promote_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, folder: str, as_of: str = RUN_DAY, run_key: str | None = None) -> DataFrame:
     """Stored detail pages to gold through every layer under one root.
 
-    Each call replaces the layers of the last run. Passing the ``run_key``
-    of a run that stopped resumes it after its last completed stage; by
-    default every call is a new run.
+    A run replaces the layers of the last one. A call for the same day and
+    pages as a run that stopped resumes it after its last completed stage.
     """
-    key = run_key if run_key is not None else f"{as_of}/{uuid.uuid4().hex}"
-    return run_pipeline(spark, read_detail_pages(spark, folder), layer_folder(spark, "refresh"), as_of, key)
+    pages = read_detail_pages(spark, folder)
+    if run_key is None:
+        seen = pages.agg(F.count("*"), F.bit_xor(F.xxhash64("page_id", "fetched_at", "html"))).first()
+        run_key = f"{as_of}/{seen[0]}/{seen[1]}"
+    return run_pipeline(spark, pages, layer_folder(spark, "refresh"), as_of, run_key)
 
 
 def silver_by_crawl_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,8 @@ def silver_by_crawl_day(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = extract_batch(spark, read_detail_pages(spark, folder), f"{root}/work")
     extracted = rows.select(*RAW_COLUMNS, "crawl_day")
     path = f"{root}/silver"
-    INC.write_days(INC.silver_by_day(extracted), path)
-    return read_parquet_layer(spark, path).select("crawl_day", *RAW_COLUMNS)
+    INC.write_days(INC.silver_by_day(extracted), path, days=extracted)
+    return INC.read_days(spark, path).select("crawl_day", *RAW_COLUMNS)
 
 
 def upsert_current_postings(spark: SparkSession, folder: str) -> DataFrame:

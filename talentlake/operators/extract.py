@@ -232,6 +232,11 @@ _A_LINK = H.compile_path(L.SITE_A_CARD_LINK)
 _B_CARDS = H.compile_path(L.SITE_B_CARDS)
 
 
+def _one_line(text: str) -> str:
+    """Text with each run of white space, line breaks too, as one space."""
+    return " ".join(text.split())
+
+
 def page_cards(site: str, html: str) -> list:
     """(url, title) of each result card of a listing page, in page order."""
     root = H.parse(html)
@@ -242,11 +247,11 @@ def page_cards(site: str, html: str) -> list:
             link = links[0] if links else None
             cards.append(
                 {"url": link.attrs.get("href") if link else None,
-                 "title": H.rendered_text(link) if link else None}
+                 "title": _one_line(H.rendered_text(link)) if link else None}
             )
     elif site == "B":
         for link in H.select(root, _B_CARDS):
-            cards.append({"url": link.attrs.get("href"), "title": H.rendered_text(link)})
+            cards.append({"url": link.attrs.get("href"), "title": _one_line(H.rendered_text(link))})
     return cards
 
 

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's registers: exact or nearly so up to thousands of values.
+DISTINCT_SKETCH_SIZE = 14
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_by(df: DataFrame, key: str, value: str, name: str, size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
     """Estimated number of distinct non-null ``value`` per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(name))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, size)).alias(name))
 
 
 def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from talentlake.plans.silver import build_silver
 from talentlake.schema import EXTRACTED_FIELDS
+from talentlake.sources.tables import empty_as_null
 
 
 def silver_by_day(extracted: DataFrame) -> DataFrame:
@@ -15,12 +16,19 @@ def silver_by_day(extracted: DataFrame) -> DataFrame:
 
     ``extracted`` holds landing rows with a ``crawl_day`` column. Repeated
     rows are dropped within a day only, since the day is part of the row.
+    '' counts as null, as it does after landing.
     """
-    return build_silver(extracted, F.col("crawl_day"))
+    return build_silver(empty_as_null(extracted), F.col("crawl_day"))
 
 
-def write_days(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by crawl_day, replacing only the days present."""
+def write_days(df: DataFrame, path: str, days: DataFrame | None = None) -> None:
+    """Write rows partitioned by crawl_day, replacing only the days present.
+
+    ``days`` (rows of crawl_day) names days to replace even if no row is left
+    for them: each gets a row without values, which ``read_days`` leaves out.
+    """
+    if days is not None:
+        df = df.unionByName(days.select("crawl_day").distinct(), allowMissingColumns=True)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -29,6 +37,12 @@ def write_days(df: DataFrame, path: str) -> None:
     )
 
 
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``write_days`` wrote."""
+    rows = spark.read.parquet(path)
+    return rows.dropna("all", subset=[c for c in rows.columns if c != "crawl_day"])
+
+
 # ------------------------------------------------------------ current postings
 
 POSTING_FIELDS = EXTRACTED_FIELDS + ["beneficios", "descricao_vaga"]

@@ -105,6 +105,10 @@ def run_pipeline(
     key = str(run_key if run_key is not None else as_of)
     paths = layer_paths(root)
     done = completed_stages(spark, root, key)
+    # What follows the first stage to run is outdated, whatever run it came from.
+    for stage in STAGES[len(done) :]:
+        if _marker(spark, paths, stage):
+            _mark(spark, paths, stage, key, "outdated")
     for stage in STAGES:
         if stage in done:
             continue

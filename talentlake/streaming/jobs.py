@@ -11,7 +11,7 @@ from talentlake.operators import clean
 from talentlake.operators import extract as X
 from talentlake.plans.extraction import flatten
 from talentlake.schema import BRONZE_SCHEMA, DETAIL_PAGES_SCHEMA, EXTRACTED_FIELDS, TEXT_COLUMNS
-from talentlake.sources.tables import empty_as_null
+from talentlake.sources.tables import empty_as_null, table_path
 from talentlake.vocab import DEFAULT_BENEFITS, DEFAULT_SENIORITY, ROLES
 
 STREAM_POSTING_COLUMNS = ["page_id", "site", "url", "crawl_day", *EXTRACTED_FIELDS, "beneficios", "descricao_vaga"]
@@ -20,21 +20,23 @@ MARKET_DIMENSIONS = ["localizacao", "modelo_contrato", "nivel_experiencia"]
 
 # ------------------------------------------------------------ sources
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files under ``folder`` read as a stream, in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A table, stored as one Parquet file or a folder of them, read as a stream.
+
+    ``files_per_batch`` bounds the files of a micro-batch; by default a batch takes all new ones.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark streams a single file only if a pattern matches it.
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")
 
 
-def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     return table_stream(spark, folder, "detail_pages", DETAIL_PAGES_SCHEMA, files_per_batch)
 
 
-def bronze_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def bronze_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     return table_stream(spark, folder, "bronze_postings", BRONZE_SCHEMA, files_per_batch)
 
 
