@@ -9,16 +9,22 @@ from talentlake.functions import text as T
 from talentlake.operators import extract as X
 from talentlake.plans.extraction import extract_batch, landing_rows
 from talentlake.sources.tables import read_detail_pages, read_listing_pages, read_searches
-from talentlake.sources.workspace import new_run_folder
+from talentlake.sources.workspace import new_run_folder, stored
 
 
-def _postings(spark: SparkSession, folder: str) -> DataFrame:
+def _parsed(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
+    """Parsed detail pages, of one site or all; other sites' pages are never parsed."""
+    pages = read_detail_pages(spark, folder)
+    return X.parse_detail_pages(pages if site is None else pages.filter(F.col("site") == site))
+
+
+def _postings(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
     """Every detail page row with its posting fields and missing elements (lazy)."""
-    return X.with_posting_fields(X.parse_detail_pages(read_detail_pages(spark, folder)))
+    return X.with_posting_fields(_parsed(spark, folder, site))
 
 
-def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return X.split_rejects(_postings(spark, folder))[0]
+def _accepted(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
+    return X.split_rejects(_postings(spark, folder, site))[0]
 
 
 # ------------------------------------------------------------ listing pages
@@ -36,23 +42,23 @@ def cards_per_search(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ detail pages
 
 def extract_postings_a(spark: SparkSession, folder: str) -> DataFrame:
-    return X.site_postings(_accepted(spark, folder), "A")
+    return X.site_postings(_accepted(spark, folder, "A"), "A")
 
 
 def extract_postings_b(spark: SparkSession, folder: str) -> DataFrame:
-    return X.site_postings(_accepted(spark, folder), "B")
+    return X.site_postings(_accepted(spark, folder, "B"), "B")
 
 
 def extract_repeated(spark: SparkSession, folder: str) -> DataFrame:
-    return X.extract_repeated(X.parse_detail_pages(read_detail_pages(spark, folder)))
+    return X.extract_repeated(_parsed(spark, folder))
 
 
 def assemble_description(spark: SparkSession, folder: str) -> DataFrame:
-    return X.assemble_description(X.parse_detail_pages(read_detail_pages(spark, folder)))
+    return X.assemble_description(_parsed(spark, folder, "B"))
 
 
 def default_missing_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return X.default_missing_fields(X.parse_detail_pages(read_detail_pages(spark, folder)))
+    return X.default_missing_fields(_parsed(spark, folder, "B"))
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,22 +67,18 @@ def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    # stored first: the sort samples its input, which would parse every page a second time
     accepted = _accepted(spark, folder).select("page_id", "search_rank", "position")
-    return X.assign_ids(accepted).select("id", "page_id", "search_rank", "position")
+    return X.assign_ids(stored(spark, accepted, "accepted")).select("id", "page_id", "search_rank", "position")
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = _accepted(spark, folder)
     cols = ["page_id", "site", "search_rank", "url", "nome_vaga"]
-    return X.union_sources(
-        accepted.filter(F.col("site") == "A").select(*cols),
-        accepted.filter(F.col("site") == "B").select(*cols),
-    )
+    return X.union_sources(*[_accepted(spark, folder, site).select(*cols) for site in ("A", "B")])
 
 
 def flatten_benefits(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = X.parse_detail_pages(read_detail_pages(spark, folder))
-    return parsed.select("page_id", X.flatten_benefits("benefits").alias("beneficios"))
+    return _parsed(spark, folder).select("page_id", X.flatten_benefits("benefits").alias("beneficios"))
 
 
 def flatten_description(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,7 @@ def upsert_current_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl-day batches merged in day order into a url-keyed target.
 
     Accepted rows are stored once, partitioned by crawl day, so each batch
-    reads only its own partition.
+    reads only its own partition. Rejected pages go to a quarantine table.
     """
     root = new_run_folder(spark, "current")
     accepted = extract_with_pages(spark, read_detail_pages(spark, folder), f"{root}/work")

@@ -47,8 +47,12 @@ def extract_batch(spark: SparkSession, pages: DataFrame, work: str) -> tuple[Dat
 
 
 def extract_with_pages(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
-    """Accepted, flattened rows with their page columns (no ids), parsing once."""
-    accepted, _ = X.split_rejects(parsed_postings(spark, pages, work))
+    """Accepted, flattened rows with their page columns (no ids), parsing once.
+
+    The reject report is written to ``{work}/quarantine``.
+    """
+    accepted, rejects = X.split_rejects(parsed_postings(spark, pages, work))
+    write_layer(X.reject_report(rejects), f"{work.rstrip('/')}/quarantine")
     return flatten(accepted)
 
 

@@ -62,40 +62,54 @@ def latest_per_url(rows: DataFrame) -> DataFrame:
     return best.select("url", *[F.col(f"__best.{c}").alias(c) for c in CURRENT_COLUMNS if c != "url"])
 
 
-def version_path(target: str, version: int) -> str:
-    return f"{target.rstrip('/')}/version={version}"
-
-
-def latest_version(spark: SparkSession, target: str) -> int:
-    """Number of the target's current version; 0 when it has none."""
+def latest_version(spark: SparkSession, target: str, part: str = "deltas") -> int:
+    """Number of merges the target (or its ``compacted`` part) holds; 0 when it has none."""
     try:
-        versions = spark.read.parquet(target)
+        versions = spark.read.parquet(f"{target.rstrip('/')}/{part}")
     except AnalysisException:
         return 0
     latest = versions.agg(F.max("version")).first()[0]
     return 0 if latest is None else int(latest)
 
 
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int | None = None) -> int:
+def merge_batch(
+    spark: SparkSession, target: str, batch: DataFrame, version: int | None = None, compact_every: int = 32
+) -> int:
     """Merge accepted posting rows into the url-keyed target; returns the new version.
 
-    Each merge writes a new version folder ``version=N`` holding the whole
-    current table, so readers of the previous version are never disturbed
-    and a failed merge leaves the previous version current. Merging a batch
-    again yields the same rows. Pass the current ``version`` when known to
-    skip looking it up.
+    A merge writes only its batch, reduced to one row per url, so it costs
+    what the batch costs however large the target is. ``read_current`` takes
+    the latest row per url over all of them; every ``compact_every`` merges
+    that result is stored, so reads have few batches to go through. Merging a
+    batch again yields the same rows. Pass the current ``version`` when known
+    to skip looking it up.
     """
-    version = latest_version(spark, target) if version is None else version
-    incoming = batch.select(*CURRENT_COLUMNS)
-    if version > 0:
-        current = spark.read.parquet(version_path(target, version)).select(*CURRENT_COLUMNS)
-        incoming = current.unionByName(incoming)
-    latest_per_url(incoming).write.mode("overwrite").parquet(version_path(target, version + 1))
-    return version + 1
+    version = 1 + (latest_version(spark, target) if version is None else version)
+    delta = latest_per_url(batch.select(*CURRENT_COLUMNS))
+    delta.write.mode("overwrite").parquet(f"{target.rstrip('/')}/deltas/version={version}")
+    if version % compact_every == 0:
+        compact(spark, target, version)
+    return version
+
+
+def compact(spark: SparkSession, target: str, version: int) -> None:
+    """Store the table as of ``version`` whole. It counts once its row in ``compacted`` is written."""
+    root = target.rstrip("/")
+    read_current(spark, target, version).write.mode("overwrite").parquet(f"{root}/whole/version={version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/compacted")
 
 
 def read_current(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
+    """One row per url, the latest over all merged batches up to ``version``."""
+    root = target.rstrip("/")
     version = latest_version(spark, target) if version is None else version
     if version == 0:
         raise FileNotFoundError(f"no version under {target}")
-    return spark.read.parquet(version_path(target, version)).select(*CURRENT_COLUMNS)
+    whole = latest_version(spark, target, "compacted")
+    if whole > version:
+        whole = 0
+    rows = spark.read.parquet(f"{root}/deltas").filter(F.col("version").between(whole + 1, version))
+    rows = rows.select(*CURRENT_COLUMNS)
+    if whole:
+        rows = rows.unionByName(spark.read.parquet(f"{root}/whole/version={whole}").select(*CURRENT_COLUMNS))
+    return latest_per_url(rows)

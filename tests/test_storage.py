@@ -133,7 +133,7 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
         target = f"{scratch}/target-{''.join(map(str, order))}"
         v = 0
         for i in order:
-            v = INC.merge_batch(spark, target, batches[i], v)
+            v = INC.merge_batch(spark, target, batches[i], v, compact_every=2)
         v = INC.merge_batch(spark, target, batches[order[0]], v)
         assert rows_of_spark(INC.read_current(spark, target, v)) == expected
     assert {r.url: r.nome_vaga for r in INC.read_current(spark, target).collect()} == {"u1": "tie", "u2": "t"}
