@@ -2,7 +2,7 @@
 
 Everything here is a native Spark expression, kept inside whole-stage code
 generation, except accent folding: Spark has no Unicode normalization
-function, so folding is an Arrow-batched pandas UDF.
+function, so folding is an Arrow UDF.
 
 Java regular expressions are ASCII-only by default; the rules use ``(?U)``
 so that white space, digits and word boundaries are Unicode-aware.
@@ -61,15 +61,8 @@ COMBINING_CLASS = "[" + "".join(
 ) + "]"
 
 
-def fold_text(text):
-    """NFKD form of ``text`` without combining characters; None and '' pass."""
-    if not text:
-        return text
-    return unicodedata.normalize("NFKD", text).translate(_DROP_COMBINING)
-
-
 def fold_array(texts: pa.Array) -> pa.Array:
-    """``fold_text`` over an Arrow string array, in Arrow's C++ kernels."""
+    """NFKD forms without combining characters, made by Arrow's C++ kernels; null and '' pass."""
     return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), pattern=COMBINING_CLASS, replacement="")
 
 

@@ -3,10 +3,11 @@
 Each measure is a partial/final aggregate over the one or two columns it
 needs. Attaching a measure to every posting is a left equi-join of the
 table to that aggregate. The aggregate has one row per key, so the row
-count is unchanged and a null key gets a null measure. The join leaves the
-strategy to adaptive execution: a small aggregate is broadcast at run time,
-a large one is sort-merge joined with skew splitting. The work-mode shares
-have at most three rows and are always broadcast.
+count is unchanged and a null key gets a null measure. The aggregate is
+stored before the join, so Spark plans with its true size: one that fits is
+broadcast and the postings are not shuffled at all, a large one is sort-merge
+joined with skew splitting. The work-mode shares have at most three rows and
+are always broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions import text as T
+from talentlake.sources.workspace import stored
 
 
 def count_by(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -48,7 +50,7 @@ def attach(df: DataFrame, measures: DataFrame, key: str, broadcast: bool = False
 
     A null key never matches, so its measures are null.
     """
-    right = F.broadcast(measures) if broadcast else measures
+    right = F.broadcast(measures) if broadcast else stored(df.sparkSession, measures, "measures")
     extra = [c for c in measures.columns if c != key]
     joined = df.join(right, key, "left")
     return joined.select(*df.columns, *extra)
@@ -100,11 +102,3 @@ def with_work_mode_share(df: DataFrame, match_unaccented: bool = True) -> DataFr
         "modalidade_trabalho", T.classify_work_mode("localizacao", match_unaccented)
     )
     return attach(labeled, share_by_work_mode(df, match_unaccented), "modalidade_trabalho", broadcast=True)
-
-
-def with_title_measures(df: DataFrame) -> DataFrame:
-    """Title demand and (when salario exists) mean salary from one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("quantidade_vagas_por_cargo")]
-    if "salario" in df.columns:
-        aggs.insert(0, F.avg("salario").alias("media_salarial"))
-    return attach(df, df.groupBy("nome_vaga").agg(*aggs), "nome_vaga")
