@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import text as T
+from talentlake.operators import clean, crawl, titles
 from talentlake.operators import extract as X
-from talentlake.plans.extraction import extract_batch, landing_rows
+from talentlake.plans.extraction import extract_batch, flatten, landing_rows
+from talentlake.plans.incremental import latest_per_url
 from talentlake.sources.tables import read_detail_pages, read_listing_pages, read_searches
 from talentlake.sources.workspace import new_run_folder, stored
 
@@ -156,3 +158,46 @@ def cross_site_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Why pages are rejected: how many lack each required element, per day and site."""
     return X.reject_reasons(_postings(spark, folder))
+
+
+def _cards(spark: SparkSession, folder: str) -> DataFrame:
+    pages = read_listing_pages(spark, folder).select("site", "search_rank", "crawl_day", "html")
+    return X.listing_cards(pages).select("crawl_day", "search_rank", "url")
+
+
+def _fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored page, and whether a posting came of it."""
+    return _postings(spark, folder).select(
+        "crawl_day", "search_rank", "search", "url", "page_id", (F.size("missing") == 0).alias("accepted")
+    )
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards listed, pages stored and postings accepted per search and day, to find gaps in the crawl."""
+    searches = read_searches(spark, folder).select("search_rank", "site", "search")
+    place = ["crawl_day", "search_rank"]
+    crawled = read_listing_pages(spark, folder).select(*place).union(read_detail_pages(spark, folder).select(*place))
+    ranks = crawled.select("search_rank").union(searches.select("search_rank"))
+    grid = crawl.day_grid(crawled, "search_rank", ranks)
+    return (
+        crawl.coverage(_cards(spark, folder), _fetches(spark, folder), grid)
+        .join(searches, "search_rank", "left")
+        .select(*place, "site", "search", "cards", "pages", "accepted", "missed_urls")
+    )
+
+
+def recrawl_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed postings whose page was never stored in usable form, for the next crawl."""
+    return crawl.to_recrawl(_cards(spark, folder), _fetches(spark, folder))
+
+
+def open_postings_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Open postings per searched role from day to day."""
+    crawled = read_detail_pages(spark, folder).select("crawl_day", "search")
+    return crawl.open_by_day(_fetches(spark, folder), crawl.day_grid(crawled, "search", crawled))
+
+
+def advertised_pay_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean advertised pay per job title over the latest accepted page of each url."""
+    current = latest_per_url(flatten(_accepted(spark, folder))).select("nome_vaga", "faixa_salario")
+    return titles.title_pay(titles.with_title_key(clean.fold_accents(current)))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentlake.functions import text as T
 from talentlake.jobs import RUN_DAY
-from talentlake.operators import clean, market, metrics, skills
+from talentlake.operators import clean, market, metrics, pay, skills, titles
 from talentlake.plans.gold import build_gold as gold_plan
+from talentlake.plans.gold import with_skills
 from talentlake.plans.silver import build_silver as silver_plan
 from talentlake.sources.layers import read_layer, write_layer
 from talentlake.sources.tables import read_bronze_as_landed, read_bronze_postings
@@ -230,3 +232,27 @@ def salary_by_work_mode(spark: SparkSession, folder: str) -> DataFrame:
 def skills_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Demand for each skill over time: mentions per publication week."""
     return market.skills_by_week(gold_rows(spark, folder))
+
+
+def numeric_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest, largest and middle amount of each posting's salary text."""
+    texts = read_bronze_postings(spark, folder).select("id", "faixa_salario").dropDuplicates(["id"])
+    folded = texts.select("id", T.fold_accents("faixa_salario").alias("folded"))
+    return folded.select("id", pay.pay_range(F.col("folded")).alias("pay")).select("id", "pay.*")
+
+
+def title_normalized_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand per job title, spellings and gender forms joined."""
+    folded = clean.fold_accents(read_bronze_postings(spark, folder))
+    return titles.title_demand(clean.dedupe_postings(titles.with_title_key(folded)))
+
+
+def unrecognized_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Date and contract texts to extend the cleaning rules by."""
+    columns = silver_rows(spark, folder).select("data_publicacao", "modelo_contrato")
+    return market.unrecognized_values(stored(spark, columns, "dates-and-contracts"))
+
+
+def skill_salary_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more postings naming a skill pay than others of the same title and seniority."""
+    return pay.skill_premium(with_skills(silver_rows(spark, folder)))

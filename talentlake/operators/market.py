@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions import text as T
-from talentlake.vocab import DEFAULT_BENEFITS
+from talentlake.vocab import CONTRACT_CLT, CONTRACT_INTERNSHIP, CONTRACT_PJ, DEFAULT_BENEFITS
 
 
 def _row_total(df: DataFrame):
@@ -116,3 +116,18 @@ def skills_by_week(gold: DataFrame) -> DataFrame:
     return per_row.groupBy("week_start", "skill").agg(
         F.count(F.lit(1)).alias("postings"), F.sum("m").cast("bigint").alias("mentions")
     )
+
+
+def unrecognized_values(silver: DataFrame) -> DataFrame:
+    """Date and contract texts that the cleaning rules left in no standard form, with their share of all rows."""
+    date, contract = F.col("data_publicacao"), F.col("modelo_contrato")
+    odd_date = F.when(T.parse_published("data_publicacao").isNull(), date)
+    odd_contract = F.when(~contract.isin(CONTRACT_CLT, CONTRACT_PJ, CONTRACT_INTERNSHIP), contract)
+    odd = F.array(
+        F.struct(F.lit("data_publicacao").alias("field"), odd_date.alias("value")),
+        F.struct(F.lit("modelo_contrato").alias("field"), odd_contract.alias("value")),
+    )
+    counts = silver.select(F.inline(odd)).filter("value IS NOT NULL").groupBy("field", "value").agg(
+        F.count("*").alias("postings")
+    )
+    return counts.select("*", (F.col("postings") / _row_total(silver)).alias("share"))
