@@ -2,7 +2,8 @@
 
 import glob
 import os
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -47,3 +48,34 @@ def test_upsert_quarantines_rejected_pages(spark, folder, accepted):
     rejects = spark.read.parquet(f"{run}/work/quarantine")
     report = pages.split_rejects(spark, folder)
     assert Counter(r.page_id for r in rejects.collect()) == Counter(r.page_id for r in report.collect())
+
+
+def test_reject_rates_follow_from_the_reject_report(spark, folder):
+    stored = spark.read.parquet(f"{folder}/detail_pages.parquet").select("page_id", "crawl_day", "site").collect()
+    place = {r.page_id: (r.crawl_day, r.site) for r in stored}
+    total = Counter((r.crawl_day, r.site) for r in stored)
+    rejected = Counter(place[r.page_id] for r in pages.split_rejects(spark, folder).collect())
+    got = {(r.crawl_day, r.site): (r.pages, r.rejected, r.reject_rate) for r in pages.reject_rate_by_day(spark, folder).collect()}
+    assert got == {k: (n, rejected[k], rejected[k] / n) for k, n in total.items()}
+
+
+def test_cards_per_search_counts_every_card(spark, folder):
+    cards = Counter(r.search_rank for r in pages.listing_cards(spark, folder).collect())
+    searches = spark.read.parquet(f"{folder}/searches.parquet").collect()
+    got = {(r.search_rank, r.site, r.search): r.cards for r in pages.cards_per_search(spark, folder).collect()}
+    assert got == {(s.search_rank, s.site, s.search): cards[s.search_rank] for s in searches}
+
+
+def test_cross_site_duplicates_match_folded_titles_and_companies(spark, data_dir):
+    def key(text):
+        if text is None:
+            return None
+        plain = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+        return " ".join(plain.lower().split())
+
+    folder = os.path.join(data_dir, "sf0.01")
+    urls = defaultdict(lambda: {"A": set(), "B": set()})
+    for r in pages._accepted(spark, folder).select("site", "url", "nome_vaga", "empresa").collect():
+        urls[key(r.nome_vaga), key(r.empresa)][r.site].add(r.url)
+    expected = {(*k, len(v["A"]), len(v["B"])) for k, v in urls.items() if v["A"] and v["B"]}
+    assert {tuple(r) for r in pages.cross_site_duplicates(spark, folder).collect()} == expected
