@@ -6,8 +6,10 @@ disguises by the noisy-channel method: digits and signs that stand for
 letters (1d10t), separators or spaces between letters (i.d.i.o.t, i d i o t)
 and stretched letters (idiooot) form a lattice of possible spellings, and
 Viterbi decoding picks the likeliest under the letter model. The restored
-words are looked up; the evidence of a text's different marks adds up and is
-turned into a probability by a logistic curve fitted on the same labels.
+words are looked up, and in letters spelled out one by one every word that they
+may hold, however long the disguised part is. The evidence of a text's different
+marks adds up and is turned into a probability by a logistic curve fitted on the
+same labels.
 
 Nulls and empty texts have no evidence and get the share of toxic texts among
 those without marks. If no labelled text is toxic, every score is 0. Columns
@@ -21,6 +23,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +51,9 @@ LEAST_WEIGHT = 4.5
 EVIDENCE_CAP = 20.0
 MEMO_WORDS = 500_000
 
-SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+# Possessive, so that a run as long as a text needs no memory for going back.
+SPACED = re.compile(r"(?<!\S)\S(?: \S(?!\S)){3,}+")
+SPELLED = re.compile(r"(?:[^\W_](?:[^\w\s]|_)++){3,}+[^\W_]?")
 STRETCHED = re.compile(r"(.)\1\1")
 
 
@@ -57,6 +62,15 @@ def marks(word: str) -> list[str]:
     return [word + "$", *[word[:n] for n in STEMS if len(word) > n]]
 
 
+def _joined(chain: tuple) -> str:
+    """The steps of a chain of (steps before, step), in order."""
+    steps = []
+    while chain:
+        chain, step = chain
+        steps.append(step)
+    return "".join(reversed(steps))
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the marks, the letter model (log probability of a letter after two) and the curve."""
@@ -65,11 +79,20 @@ class ToxicityModel:
     letters: np.ndarray = field(default_factory=lambda: np.zeros((27, 27, 27)))
     slope: float = 0.0
     base: float = -math.inf
-    memo: dict[str, str] = field(default_factory=dict)
+    memo: dict[str, list[str]] = field(default_factory=dict)
+
+    @cached_property
+    def word_sizes(self) -> list[int]:
+        """The different lengths of the words of four letters or more among the marks."""
+        return sorted({len(m) - 1 for m in self.weights if m.endswith("$") and len(m) > 4})
 
     def restore(self, token: str) -> str:
-        """The likeliest plain spelling of a disguised token; Viterbi over the last two letters."""
-        paths = {(0, 0): (0.0, "")}
+        """The likeliest plain spelling of a disguised token; Viterbi over the last two letters.
+
+        A path keeps its steps as a chain that it shares with others; what a single path has left is settled.
+        """
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        settled = []
         i = 0
         while i < len(token):
             sign, run = token[i], 1
@@ -80,8 +103,8 @@ class ToxicityModel:
             steps = [letter * n for letter in options for n in range(1, min(run, 2) + 1)]
             if not options or sign in SEPARATORS or sign in PUNCTUATION:
                 steps.append("")
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (score, chain) in paths.items():
                 for step in steps:
                     x, y, total = a, b, score - (0.0 if step else 1.0)
                     for letter in step:
@@ -89,36 +112,48 @@ class ToxicityModel:
                         total += self.letters[x, y, c]
                         x, y = y, c
                     if (x, y) not in ahead or ahead[x, y][0] < total:
-                        ahead[x, y] = (total, text + step)
+                        ahead[x, y] = (total, (chain, step) if step else chain)
             paths = ahead
-        return max((score + self.letters[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
-
-    def mark_of(self, token: str) -> str:
-        """The weightiest mark of a token or of its restored spelling, or ''."""
+            if len(paths) == 1:
+                [(state, (score, chain))] = paths.items()
+                settled.append(_joined(chain))
+                paths = {state: (score, ())}
+        last = max((score + self.letters[a, b, 0], _joined(chain)) for (a, b), (score, chain) in paths.items())[1]
+        return "".join(settled) + last
+
+    def words_in(self, letters: str) -> list[str]:
+        """The marks that are whole words somewhere in letters without spaces."""
+        places = ((i, i + n) for n in self.word_sizes for i in range(len(letters) - n + 1))
+        return sorted({mark for i, j in places if (mark := letters[i:j] + "$") in self.weights})
+
+    def marks_of(self, token: str) -> list[str]:
+        """The weightiest mark of a token or of its restored spelling; several if it spells out more words."""
         plain = token.strip(PUNCTUATION)
         words = [plain]
-        if (not plain.isalpha() or len(plain) < len(token) or STRETCHED.search(plain)) and len(token) <= 64:
+        if not plain.isalpha() or len(plain) < len(token) or STRETCHED.search(plain):
             letters = sum("a" <= c <= "z" for c in token)
             if letters and len(plain) > 1:
-                words += [self.restore(t) for t in {token, plain} if not t.isalpha() or STRETCHED.search(t)]
+                both = dict.fromkeys((token, plain))
+                words += [self.restore(t) for t in both if not t.isalpha() or STRETCHED.search(t)]
         found = [m for w in words for m in marks(w) if m in self.weights]
-        return max(found, key=self.weights.__getitem__, default="")
+        best = sorted(found, key=self.weights.__getitem__)[-1:]
+        inside = self.words_in(words[-1]) if len(words) > 1 and SPELLED.fullmatch(plain) else []
+        return max(best, inside, key=lambda known: sum(self.weights[m] for m in known))
 
     def evidence(self, text: str | None) -> tuple[float, list[str]]:
         """The sum of the weights of a text's different marks, and the marks."""
         text = (text or "").lower()
         memo, found = self.memo, set()
         for token in set(text.split()):
-            mark = memo.get(token)
-            if mark is None:
+            known = memo.get(token)
+            if known is None:
                 if len(memo) >= MEMO_WORDS:
                     memo.clear()
-                memo[token] = mark = self.mark_of(token)
-            found.add(mark)
+                memo[token] = known = self.marks_of(token)
+            found.update(known)
         for spaced in SPACED.findall(text):
-            word = self.restore(spaced) if len(spaced) <= 128 else ""
-            found.update(word[i:j] + "$" for i in range(len(word)) for j in range(i + 4, len(word) + 1))
-        known = sorted(m for m in found if m in self.weights)
+            found.update(self.words_in(self.restore(spaced)))
+        known = sorted(found)
         return sum(self.weights[m] for m in known), known
 
     def probability(self, evidence: float) -> float:

@@ -199,6 +199,17 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).probability(3.0) == 0
 
 
+def test_toxicity_finds_words_in_disguises_of_any_length():
+    model = toxicity.ToxicityModel({"idiot$": 6.0, "scum$": 5.0})
+    words = ["you", "are", "all", "very"] * 2000
+    for sign in " .-":  # made-up insults in the middle and at the end of long texts spelled letter by letter
+        letters = sign.join("".join([*words, "idiot", *words, "scum"]))
+        assert model.evidence(letters) == (11.0, ["idiot$", "scum$"])
+        assert model.evidence(sign.join("".join(words))) == (0, [])
+    assert model.evidence("id1" + "o" * 5000 + "t")[1] == ["idiot$"]
+    assert model.restore("1 0 " * 3000).replace("l", "i") == "io" * 3000
+
+
 def test_personal_data_patterns_and_added_spans(spark):
     texts = [f"{prose(4)} +1 (988) 555-{1000 + i} {prose(4)} 10.20.30.{i} {prose(5)} v 4.0." for i in range(200)]
     texts += [f"{prose(3)} mail a.b{i}@host.example.com {prose(3)}" for i in range(100)]
