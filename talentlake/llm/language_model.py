@@ -29,10 +29,18 @@ END = np.uint64(1)
 BUCKETS = 64
 # Ratios of the two parts' probabilities are counted in steps of an eighth of a power of two.
 STEPS, LOWEST, RATIOS = 8, -40, 800
-MOST = (1 << 31) - 1  # counts sent back stop here; the totals don't
 SENT_BYTES = 6  # of each hash; which part it belongs to tells more
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """64-bit counts, all low halves before the high ones, which are mostly 0 and shrink to nothing."""
+    return pack(counts.astype(np.int64).view(np.int32).reshape(-1, 2).T)
+
+
+def unpack_counts(sent: bytes) -> np.ndarray:
+    return np.ascontiguousarray(unpack(sent, np.int32).reshape(2, -1).T).view(np.int64).ravel()
+
+
 class Tokens:
     """A block's tokens and pairs, its different ones, and the order in which parts know them."""
 
@@ -66,7 +74,7 @@ class Tokens:
             known = np.zeros(len(different))
             for part, sent in zip(answers.column("part").to_pylist(), answers.column(name), strict=True):
                 if part in found:
-                    known[order[found[part]]] = unpack(sent.as_py(), np.int32)
+                    known[order[found[part]]] = unpack_counts(sent.as_py())
             out.append((known, known[which]))
         return out[0][1], out[0][0][self.context], out[1][1]
 
@@ -109,7 +117,7 @@ def _answer(table: pa.Table) -> pa.Table:
         total = np.bincount(which, own).astype(np.int64)
         totals[name] = int((total > 0).sum()), int(total.sum())
         cuts = np.cumsum([len(x) for x in sent])[:-1]
-        back[name] = pa.array([pack(x) for x in np.split(total[which].clip(max=MOST).astype(np.int32), cuts)], pa.binary())
+        back[name] = pa.array([pack_counts(x) for x in np.split(total[which], cuts)], pa.binary())
     n = len(table)
     return pa.table(
         {

@@ -10,7 +10,10 @@ the other hashes meet in one task each, where their suffixes are sorted:
 first to a shallow depth of 16 bytes, then each group with that prefix in
 common branches only at the places where its members differ, as in a blind
 trie, so that groups of long copies need one pass. Equal strings are then
-neighbours, and the smallest doc_id among them is known.
+neighbours, and the smallest doc_id among them is known. A phrase that many
+documents have in different surroundings files ever more strings under one hash;
+beyond ``CROWD`` of them, they are dealt out by a hash of the whole string, which
+still brings equal strings together.
 
 Rows without doc_id count as later than all others; rows with equal ids don't
 affect each other. Null texts count as empty. Texts under 50 bytes stay whole.
@@ -23,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from talentlake.llm.blocks import by_part, in_blocks, in_order, pack, unpack
-from talentlake.llm.words import mixed, text_bytes
+from talentlake.llm.words import MULTIPLIER, mixed, text_bytes
 from talentlake.session import ship_package
 
 LENGTH = 50
 SHALLOW = 16
 SENT_BYTES = 6  # of each hash; which part it belongs to tells more
+CROWD = 1 << 20  # strings under one hash that a task sorts besides others; some 100 bytes of memory each
+STEP = 32  # strings are counted in such steps, rounded up, so that the counts of most hashes are 0
 LAST = np.iinfo(np.int64).max
 
 
@@ -70,6 +75,25 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return least[first], np.searchsorted(starts, first, "right") - 1, first, np.flatnonzero(stop) + 1 - first
 
 
+def string_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of each 50-byte string at the given places."""
+    out = np.zeros(len(at), np.uint64)
+    if len(at):
+        words = eight_bytes(data)
+        for depth in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            out = mixed(out * np.uint64(MULTIPLIER) + words[at + depth] + np.uint64(1))
+    return out
+
+
+def _strings_under(different: np.ndarray, data: np.ndarray, found: tuple[np.ndarray, ...]) -> np.ndarray:
+    """How many strings the different stretches under each hash have, in whole steps."""
+    hashes, _, start, count = found
+    kinds = string_hashes(data, start) ^ mixed(string_hashes(data, start + count - 1) + count.astype(np.uint64))
+    _, one = np.unique(kinds, return_index=True)
+    strings = np.bincount(np.searchsorted(different, hashes[one]), count[one], len(different))
+    return (strings // STEP).astype(np.int32)
+
+
 def _doc_ids(table: pa.Table) -> np.ndarray:
     return table.column("doc_id").combine_chunks().fill_null(int(LAST)).to_numpy(zero_copy_only=False)
 
@@ -79,28 +103,39 @@ def _bytes_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
 
 
+def _pack_any(values: np.ndarray) -> bytes:
+    """Packed values, or nothing if all are 0."""
+    return pack(values) if values.any() else b""
+
+
 def _ask(parts: int):
     def ask(table: pa.Table) -> pa.Table:
-        """A block's different hashes by part, and whether several documents have them."""
+        """A block's different hashes by part, whether several documents have them, and their strings."""
         table = in_order(table)
         docs = _doc_ids(table)
-        hashes, text, _, _ = stretches(*_bytes_of(table))
+        data, starts = _bytes_of(table)
+        hashes, text, *_ = found = stretches(data, starts)
         order = np.lexsort((docs[text], hashes))
         hashes, owner = hashes[order], docs[text][order]
         new = np.diff(hashes, prepend=hashes[:1] + np.uint64(1)) != 0
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(hashes)) - 1 if len(first) else first
         several, hashes = owner[first] != owner[last], hashes[first]
-        order, found = by_part(hashes, parts)
+        strings = _strings_under(hashes, data, found)
+        order, asked = by_part(hashes, parts)
         short = (hashes // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
-        rows = [(p, short[order[s]].tobytes(), pack(np.packbits(several[order[s]]))) for p, s in found]
-        part, sent, flags = zip(*rows, strict=True) if rows else ((), (), ())
+        rows = [
+            (p, short[order[s]].tobytes(), pack(np.packbits(several[order[s]])), _pack_any(strings[order[s]]))
+            for p, s in asked
+        ]
+        part, sent, flags, steps = zip(*rows, strict=True) if rows else ((), (), (), ())
         return pa.table(
             {
                 "part": pa.array(part, pa.int64()),
                 "block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64()),
                 "hashes": pa.array(sent, pa.binary()),
                 "several": pa.array(flags, pa.binary()),
+                "steps": pa.array(steps, pa.binary()),
             }
         )
 
@@ -108,7 +143,7 @@ def _ask(parts: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """To each block, which of its hashes several documents have."""
+    """To each block, which of its hashes several documents have, and which are crowded."""
     sent = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, SENT_BYTES) for x in table.column("hashes")]
     several = np.concatenate(
         [np.unpackbits(unpack(x.as_py(), np.uint8))[: len(h)] for x, h in zip(table.column("several"), sent, strict=True)]
@@ -117,9 +152,22 @@ def _answer(table: pa.Table) -> pa.Table:
     hashes[:, :SENT_BYTES] = np.concatenate(sent)
     _, which, count = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True, return_counts=True)
     shared = (count > 1) | (np.bincount(which, several) > 0)
+    steps = np.concatenate(
+        [
+            unpack(x.as_py(), np.int32) if len(x.as_py()) else np.zeros(len(h), np.int32)
+            for x, h in zip(table.column("steps"), sent, strict=True)
+        ]
+    )
+    crowded = (count + np.bincount(which, steps)) * STEP > CROWD
     cuts = np.cumsum([len(x) for x in sent])[:-1]
-    back = [pack(np.packbits(x)) for x in np.split(shared[which], cuts)]
-    return pa.table({"block": table.column("block"), "part": table.column("part"), "shared": pa.array(back, pa.binary())})
+    return pa.table(
+        {
+            "block": table.column("block"),
+            "part": table.column("part"),
+            "shared": pa.array([pack(np.packbits(x)) for x in np.split(shared[which], cuts)], pa.binary()),
+            "crowded": pa.array([_pack_any(np.packbits(x)) for x in np.split(crowded[which], cuts)], pa.binary()),
+        }
+    )
 
 
 def _send(parts: int):
@@ -131,16 +179,22 @@ def _send(parts: int):
         hashes, text, first, count = stretches(data, starts)
         different, which = np.unique(hashes, return_inverse=True)
         order, asked = by_part(different, parts)
-        shared = np.zeros(len(different), bool)
+        shared, crowded = np.zeros((2, len(different)), bool)
         asked = dict(asked)
-        for p, sent in zip(answers.column("part").to_pylist(), answers.column("shared"), strict=True):
-            own = order[asked[p]]
-            shared[own] = np.unpackbits(unpack(sent.as_py(), np.uint8))[: len(own)]
-        keep = shared[which]
+        for answer in answers.select(["part", "shared", "crowded"]).to_pylist():
+            own = order[asked[answer["part"]]]
+            shared[own] = np.unpackbits(unpack(answer["shared"], np.uint8))[: len(own)]
+            if answer["crowded"]:
+                crowded[own] = np.unpackbits(unpack(answer["crowded"], np.uint8))[: len(own)]
+        keep, single = (shared & ~crowded)[which], (shared & crowded)[which]
+        n = count[single]
+        at = np.arange(n.sum()) + np.repeat(first[single] - np.cumsum(n) + n, n)  # strings that go one by one
+        part = np.concatenate([hashes[keep], string_hashes(data, at)]) % np.uint64(parts)
+        text = np.concatenate([text[keep], np.repeat(text[single], n)])
+        first, count = np.concatenate([first[keep], at]), np.concatenate([count[keep], np.ones(len(at), np.int64)])
         rows: dict[int, tuple[dict[bytes, int], list[int], list[tuple[int, int]]]] = {}
-        part = (hashes[keep] % np.uint64(parts)).tolist()
         raw = data.tobytes()
-        for p, t, a, n in zip(part, text[keep].tolist(), first[keep].tolist(), count[keep].tolist(), strict=True):
+        for p, t, a, n in zip(part.tolist(), text.tolist(), first.tolist(), count.tolist(), strict=True):
             pieces, owners, places = rows.setdefault(p, ({}, [], []))
             piece = pieces.setdefault(raw[a : a + n + LENGTH - 1], len(pieces))
             if piece == len(owners):
@@ -257,8 +311,8 @@ def drop_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "t
     ship_package(df.sparkSession)
     docs, parts = in_blocks(df, doc_id, text)
     blocks = docs.groupBy("block")
-    asked = blocks.applyInArrow(_ask(parts), "part long, block long, hashes binary, several binary")
-    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, shared binary")
+    asked = blocks.applyInArrow(_ask(parts), "part long, block long, hashes binary, several binary, steps binary")
+    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, shared binary, crowded binary")
     sent = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         _send(parts), "part long, block long, pieces binary, sizes binary, owners array<long>, places binary"
     )

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,17 @@ def test_language_model_counts_and_beats_single_words(docs):
     assert sum(r.score for r in out.values()) > sum(r.base_score for r in out.values())
 
 
+def test_token_counts_are_not_cut_off():
+    text = pa.table({"block": [0], "doc_id": [1], "text": ["the"], "train": [True]})
+    asked = language_model._ask(1)(text)
+    most = language_model.pack(np.full(2, 2**31 - 1, np.int32))  # the most that one block can report
+    for name in ("word_n", "pair_n"):
+        asked = asked.set_column(asked.column_names.index(name), name, pa.array([most], pa.binary()))
+    answers = language_model._answer(pa.concat_tables([asked] * 3))
+    for counts in language_model.Tokens(text, 1).counts(answers.slice(0, 1)):
+        assert counts.tolist() == [3 * (2**31 - 1)] * 2
+
+
 def test_nearest_vectors_find_what_brute_force_finds(spark):
     x = np.random.default_rng(1).normal(size=(1500, 16))
     x[700:1000] = x[700]  # many equal vectors
