@@ -8,9 +8,11 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,8 +143,8 @@ def test_signatures_estimate_weighted_similarity():
     assert (a == b).mean() == pytest.approx(1000 / 2375, abs=0.04)
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    texts = [(i if i is not None else 10**9, (t or "").encode()) for i, t, *_ in ROWS]
+def without_repeats(texts):
+    """Each (id, text) with the number of bytes removed and what is left, by brute force."""
     first = {}
     for i, b in sorted(texts):
         for p in range(len(b) - 49):
@@ -154,12 +156,43 @@ def test_repeated_passages_equal_brute_force(docs):
             if first[b[p : p + 50]] < i:
                 gone[p : p + 50] = b"\1" * 50
         want[i, sum(gone), bytes(x for x, g in zip(b, gone, strict=True) if not g)] += 1
+    return want
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    want = without_repeats([(i if i is not None else 10**9, (t or "").encode()) for i, t, *_ in ROWS])
     out = passages.drop_repeated_passages(docs).collect()
     assert want == collections.Counter(
         (r.doc_id if r.doc_id is not None else 10**9, r.n_removed, bytes(r.kept)) for r in out
     )
 
 
+def test_strings_around_a_common_phrase_are_sorted_in_many_groups(monkeypatch):
+    monkeypatch.setattr(passages, "CROWD", 500, raising=False)
+    parts, phrase = 8, "a phrase that many texts have"
+    texts = [(i, f"{prose(12)} {phrase} {prose(12)}") for i in range(300)]
+    texts += [(300 + i, f"{prose(5)} {texts[i * 7][1][20:150]} {prose(5)}") for i in range(40)]
+    blocks = [
+        pa.table({"block": [k] * len(own), "doc_id": [i for i, _ in own], "text": [t for _, t in own]})
+        for k in range(4)
+        for own in [texts[k::4]]
+    ]
+
+    def regrouped(tables, key):
+        whole = pa.concat_tables(tables)
+        return {k: whole.filter(pc.equal(whole[key], k)) for k in sorted(set(whole[key].to_pylist()))}
+
+    asked = regrouped([passages._ask(parts)(b) for b in blocks], "part")
+    answers = regrouped([passages._answer(t) for t in asked.values()], "block")
+    sent = regrouped([passages._send(parts)(b, answers[k]) for k, b in enumerate(blocks)], "part")
+    found = regrouped([passages._sort(t) for t in sent.values()], "block")
+    out = [r for k, b in enumerate(blocks) for r in passages._cut(b, found[k]).to_pylist()]
+    want = without_repeats([(i, t.encode()) for i, t in texts])
+    assert want == collections.Counter((r["doc_id"], r["n_removed"], r["kept"]) for r in out)
+    sizes = [sum(len(zlib.decompress(x)) for x in t["pieces"].to_pylist()) for t in sent.values()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_language_model_counts_and_beats_single_words(docs):
     texts = [(i, (t or "").split() + [None]) for i, t, *_ in ROWS]
     seen = collections.Counter(w for i, t in texts if i is not None and i % 5 != 1 for w in t)
