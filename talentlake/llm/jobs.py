@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from talentlake.llm import (
     bpe,
     chunk_dedup,
+    infill,
     language_model,
     line_dedup,
     mixing,
     near_dedup,
     passages,
+    phrases,
     toxicity,
+    url_filter,
     vectors,
 )
 from talentlake.llm import personal_data as personal_data_finder
@@ -26,6 +29,15 @@ from talentlake.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Which sites a crawl may keep, by host and beginning of the path.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def rank_path(tokenizers: str | None = None) -> str:
     """The rank file in a folder of tokenizers, by default the one TOKENIZER_DIR names."""
@@ -137,3 +149,30 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(told("base_spans"), 256).alias("base_sha256"),
         told("spans").alias("spans"),
     )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url may stay, by the site rules or else by its words."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, SITE_RULES, url_filter.fit(pages, SITE_RULES)).select(
+        "page_id", "host", "path", "rule", "verdict", "blocking"
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"), min_count=30, absorb_percent=80, top=2000)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and fingerprints of it and of the text rebuilt."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return infill.fill_in_middle(docs).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(infill.restored(), 256).alias("restored_sha256"),
+    )
