@@ -7,11 +7,11 @@ piece of text ends. A shorter phrase occurs as often as the flow through its
 node: all edges that begin with it, plus the pieces that end with it.
 
 Most runs are rare, and there are nearly as many as words. So blocks of text
-first ask how often each of their words and word pairs occurs in all texts (see
-``blocks``), by 64-bit hashes. An edge is followed only as far as these reach
-``min_count``, and where it stops counts as an end. A clash of hashes lets an
-edge run on, which changes no sum, so all counts are exact; and what is left to
-be shuffled as text is small.
+first ask, by hashes, how often each of their runs occurs in all texts (see
+``blocks``). An edge is followed only as far as its run reaches ``min_count``, and
+where it stops counts as an end. A clash of hashes lets an edge run on, which
+changes no sum, so all counts are exact; and what is left to be shuffled as
+text is small.
 
 Paths without branches are compacted: a phrase is dropped if ``absorb_percent``
 or more of its occurrences lie in one longer phrase. It is enough to look one
@@ -64,7 +64,7 @@ def _whole(column: pa.ChunkedArray) -> pa.Array:
 
 
 class Words:
-    """A block's words as numbers, its different words and pairs, and how far each piece runs on."""
+    """A block's words, and its runs of up to LONGEST words within a piece, as numbers."""
 
     def __init__(self, table: pa.Table):
         data, starts = text_bytes(_whole(table.column("text")))
@@ -87,26 +87,28 @@ class Words:
         self.language = languages.dictionary.take(pa.array(both >> 32))
         # Pieces end at a break or with the text.
         piece = np.concatenate([[0], np.cumsum(kind == BREAK)])[begins] + text_of
-        self.runs_on = np.append(piece[1:] == piece[:-1], False)[: len(begins)]
-        self.first = np.flatnonzero(self.runs_on)
-        self.pairs, self.pair = np.unique(
-            self.word[self.first].astype(np.int64) << 32 | self.word[self.first + 1], return_inverse=True
-        )
+        runs_on = np.append(piece[1:] == piece[:-1], False)[: len(begins)]
         known = mixed(_hash_texts(self.spelling) + mixed(_hash_texts(self.language) * np.uint64(MULTIPLIER)))
-        self.hashes = [
-            known,
-            mixed(known[self.pairs >> 32] * np.uint64(MULTIPLIER) + known[self.pairs & 0xFFFFFFFF] + np.uint64(1)),
-        ]
+        # For runs of one word, two and so on: where they start, their numbers in this block, and
+        # for each number a hash. A run's number joins that of the run without its last word and the word's.
+        self.runs = [(np.arange(len(begins)), self.word, known)]
+        for k in range(1, LONGEST):
+            at, which, hashes = self.runs[-1]
+            on = runs_on[at + k - 1]
+            keys, numbers = np.unique(which[on] << 32 | self.word[at[on] + k], return_inverse=True)
+            told = mixed(hashes[keys >> 32] * np.uint64(MULTIPLIER) + known[keys & 0xFFFFFFFF] + np.uint64(k))
+            self.runs.append((at[on], numbers, told))
+        self.hashes = np.concatenate([hashes for *_, hashes in self.runs])
 
 
 def _ask(parts: int):
     def ask(table: pa.Table) -> pa.Table:
-        """A block's different words and pairs, and how often it has them, by part."""
+        """A block's different runs, and how often it has them, by part."""
         block = Words(table)
-        hashes = np.concatenate(block.hashes)
-        counts = np.concatenate([np.bincount(block.word, minlength=len(block.hashes[0])), np.bincount(block.pair)])
-        order, found = by_part(hashes, parts) if len(hashes) else (hashes, ())
-        rows = [(part, hashes[order[at]].tobytes(), pack(counts[order[at]].astype(np.int32))) for part, at in found]
+        counts = np.concatenate([np.bincount(which) for _, which, _ in block.runs]).astype(np.int32)
+        order, found = by_part(block.hashes, parts) if len(counts) else (counts, ())
+        short = (block.hashes // np.uint64(parts)).astype(np.uint32)  # the part tells the rest
+        rows = [(part, short[order[at]].tobytes(), pack(counts[order[at]])) for part, at in found]
         part, sent, n = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.table(
             {
@@ -123,7 +125,7 @@ def _ask(parts: int):
 def _answer(min_count: int):
     def answer(table: pa.Table) -> pa.Table:
         """To each block, which of its hashes occur often enough over all blocks."""
-        sent = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")]
+        sent = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("hashes")]
         counts = np.concatenate([unpack(x.as_py(), np.int32) for x in table.column("counts")])
         _, which = np.unique(np.concatenate(sent), return_inverse=True)
         often = (np.bincount(which, counts) >= min_count)[which]
@@ -140,33 +142,36 @@ def _edges(parts: int):
         block = Words(table)
         if not len(block.word):
             return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        often = np.zeros(sum(map(len, block.hashes)), bool)
-        order, found = by_part(np.concatenate(block.hashes), parts)
+        often = np.zeros(len(block.hashes), bool)
+        order, found = by_part(block.hashes, parts)
         flags = dict(zip(answers.column("part").to_pylist(), answers.column("often"), strict=True))
         for part, at in found:
             often[order[at]] = np.unpackbits(unpack(flags[part].as_py(), np.uint8), count=at.stop - at.start)
-        often_word, often_pair = np.split(often, [len(block.hashes[0])])
+        length = np.zeros(len(block.word), np.int64)
+        seen = 0
+        for k, (at, which, hashes) in enumerate(block.runs):
+            length[at[often[seen:][which] & (length[at] == k)]] = k + 1
+            seen += len(hashes)
+        starts, counts = [], []
+        for k, (at, which, hashes) in enumerate(block.runs):
+            whole = length[at] == k + 1
+            n, start = np.bincount(which[whole], minlength=len(hashes)), np.zeros(len(hashes), np.int64)
+            start[which[whole]] = at[whole]
+            starts.append(start[n > 0])
+            counts.append(n[n > 0])
+        start, n = np.concatenate(starts), np.concatenate(counts)
         word = np.append(block.word, np.zeros(LONGEST, np.int64))
-        runs_on = np.zeros(len(word), bool)
-        runs_on[block.first] = often_pair[block.pair]
-        at = np.flatnonzero(often_word[block.word])
-        length = np.ones(len(at), np.int64)
-        for k in range(1, LONGEST):
-            length += (length == k) & runs_on[at + k - 1]
-        # Numbers of pairs, then of pairs of pairs, tell edges apart without a clash.
-        step = [np.where(length > k, word[at + k] + 1, 0) for k in range(LONGEST)]
-        halves = [np.unique(a << 32 | b, return_inverse=True)[1] for a, b in zip(step[::2], step[1::2], strict=True)]
-        _, first, n = np.unique(halves[0] << 32 | halves[1], return_index=True, return_counts=True)
         spelled = block.spelling.cast(pa.string())
-        columns = [
-            spelled.take(pa.array(word[at[first] + k], mask=length[first] <= k)) for k in range(LONGEST)
-        ]
-        phrase = pc.binary_join_element_wise(*columns, " ", null_handling="skip")
+        phrase = pc.binary_join_element_wise(
+            *[spelled.take(pa.array(word[start + k], mask=length[start] <= k)) for k in range(LONGEST)],
+            " ",
+            null_handling="skip",
+        )
         languages = block.language.take(pa.array(block.word)).value_counts()
         return pa.table(
             {
                 "lang": pa.concat_arrays(
-                    [x.cast(pa.string()) for x in (block.language.take(pa.array(block.word[at[first]])), languages.field(0))]
+                    [x.cast(pa.string()) for x in (block.language.take(pa.array(block.word[start])), languages.field(0))]
                 ),
                 "phrase": pa.concat_arrays([phrase, pa.array([""] * len(languages), pa.string())]),
                 "n": pa.concat_arrays([pa.array(n, pa.int64()), languages.field(1)]),
