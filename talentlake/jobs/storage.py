@@ -1,5 +1,5 @@
 """Jobs that write and read layers: CSV landing and bronze, Parquet layers,
-the resumable daily refresh, silver per crawl day and the url-keyed upsert.
+the resumable daily refresh, silver per crawl day, current postings and their history.
 
 Each writes under a fresh folder in the session's shared checkpoint folder
 and returns what it wrote, read back.
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from talentlake.jobs import RUN_DAY
 from talentlake.plans import incremental as INC
@@ -78,11 +77,7 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: str = RUN_DAY, run_ke
     A run replaces the layers of the last one. A call for the same day and
     pages as a run that stopped resumes it after its last completed stage.
     """
-    pages = read_detail_pages(spark, folder)
-    if run_key is None:
-        seen = pages.agg(F.count("*"), F.bit_xor(F.xxhash64("page_id", "fetched_at", "html"))).first()
-        run_key = f"{as_of}/{seen[0]}/{seen[1]}"
-    return run_pipeline(spark, pages, layer_folder(spark, "refresh"), as_of, run_key)
+    return run_pipeline(spark, read_detail_pages(spark, folder), layer_folder(spark, "refresh"), as_of, run_key)
 
 
 def silver_by_crawl_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,21 +90,18 @@ def silver_by_crawl_day(spark: SparkSession, folder: str) -> DataFrame:
     return INC.read_days(spark, path).select("crawl_day", *RAW_COLUMNS)
 
 
-def upsert_current_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl-day batches merged in day order into a url-keyed target.
+def _accepted_by_day(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Accepted rows, each crawl day a batch; rejected pages go to a quarantine table under ``root``."""
+    return extract_with_pages(spark, read_detail_pages(spark, folder), f"{root}/work").withColumnRenamed("crawl_day", "batch")
 
-    Accepted rows are stored once, partitioned by crawl day, so each batch
-    reads only its own partition. Rejected pages go to a quarantine table.
-    """
+
+def upsert_current_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """One current posting per url: every crawl day merged as a batch, the latest fetched page wins."""
     root = new_run_folder(spark, "current")
-    accepted = extract_with_pages(spark, read_detail_pages(spark, folder), f"{root}/work")
-    batches = f"{root}/batches"
-    INC.write_days(accepted.select("crawl_day", *INC.CURRENT_COLUMNS), batches)
-    stored_batches = read_parquet_layer(spark, batches)
-    target = f"{root}/target"
-    # the distinct crawl days: one small row per calendar day
-    days = [r[0] for r in stored_batches.select("crawl_day").distinct().orderBy("crawl_day").collect()]
-    version = 0
-    for day in days:
-        version = INC.merge_batch(spark, target, stored_batches.filter(F.col("crawl_day") == F.lit(day)), version)
-    return INC.read_current(spark, target, version)
+    return INC.merge_batches(_accepted_by_day(spark, folder, root), f"{root}/target")
+
+
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each posting over the crawls, and how long it held."""
+    root = new_run_folder(spark, "history")
+    return INC.record_history(_accepted_by_day(spark, folder, root), f"{root}/target")

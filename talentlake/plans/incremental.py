@@ -1,13 +1,14 @@
-"""Incremental upkeep: silver per crawl day, and one current posting per url."""
+"""Incremental upkeep: silver per crawl day, one current posting per url, and the history of each."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.operators.history import posting_versions
 from talentlake.plans.silver import build_silver
-from talentlake.schema import EXTRACTED_FIELDS
+from talentlake.schema import CURRENT_COLUMNS
+from talentlake.sources.layers import read_layer, write_layer
 from talentlake.sources.tables import empty_as_null
 
 
@@ -21,34 +22,40 @@ def silver_by_day(extracted: DataFrame) -> DataFrame:
     return build_silver(empty_as_null(extracted), F.col("crawl_day"))
 
 
-def write_days(df: DataFrame, path: str, days: DataFrame | None = None) -> None:
-    """Write rows partitioned by crawl_day, replacing only the days present.
+def write_parts(df: DataFrame, path: str, by: str, parts: DataFrame | None = None) -> None:
+    """Write rows partitioned by ``by``, replacing only the parts present.
 
-    ``days`` (rows of crawl_day) names days to replace even if no row is left
-    for them: each gets a row without values, which ``read_days`` leaves out.
+    ``parts`` (rows of ``by``) names parts to replace even if no row is left
+    for them: each gets a row without values, which ``read_parts`` leaves out.
+    Rows are gathered by part first, so a part has few files; a large one is split.
     """
-    if days is not None:
-        df = df.unionByName(days.select("crawl_day").distinct(), allowMissingColumns=True)
+    if parts is not None:
+        df = df.unionByName(parts.select(by).distinct(), allowMissingColumns=True)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crawl_day")
+        .partitionBy(by)
         .parquet(path)
     )
 
 
-def read_days(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``write_days`` wrote."""
+def read_parts(spark: SparkSession, path: str, by: str) -> DataFrame:
+    """The rows that ``write_parts`` wrote."""
     rows = spark.read.parquet(path)
-    return rows.dropna("all", subset=[c for c in rows.columns if c != "crawl_day"])
+    return rows.dropna("all", subset=[c for c in rows.columns if c != by])
 
 
-# ------------------------------------------------------------ current postings
+def write_days(df: DataFrame, path: str, days: DataFrame | None = None) -> None:
+    write_parts(df, path, "crawl_day", days)
 
-POSTING_FIELDS = EXTRACTED_FIELDS + ["beneficios", "descricao_vaga"]
-CURRENT_COLUMNS = ["url", "page_id", "fetched_at"] + POSTING_FIELDS
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    return read_parts(spark, path, "crawl_day")
 
 
+# ------------------------------------------------------------ current postings
+
 def latest_per_url(rows: DataFrame) -> DataFrame:
     """One row per url: the one with the greatest fetched_at, ties by greatest page_id.
 
@@ -62,54 +69,33 @@ def latest_per_url(rows: DataFrame) -> DataFrame:
     return best.select("url", *[F.col(f"__best.{c}").alias(c) for c in CURRENT_COLUMNS if c != "url"])
 
 
-def latest_version(spark: SparkSession, target: str, part: str = "deltas") -> int:
-    """Number of merges the target (or its ``compacted`` part) holds; 0 when it has none."""
-    try:
-        versions = spark.read.parquet(f"{target.rstrip('/')}/{part}")
-    except AnalysisException:
-        return 0
-    latest = versions.agg(F.max("version")).first()[0]
-    return 0 if latest is None else int(latest)
+def merge_batches(rows: DataFrame, target: str, batches: DataFrame | None = None) -> DataFrame:
+    """Merge accepted posting rows, with the name of their ``batch``, into the postings under ``target``.
+
+    Every batch is one part of a plain table; a batch that comes again replaces
+    its part, even with no rows left if ``batches`` names it. The latest row
+    per url over all parts is then written as the current postings, and returned.
+    """
+    spark = rows.sparkSession
+    write_parts(rows.select("batch", *CURRENT_COLUMNS), f"{target}/batches", "batch", batches)
+    write_layer(latest_per_url(accepted_rows(spark, target)), f"{target}/current")
+    return read_layer(spark, f"{target}/current")
+
+
+def accepted_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The accepted rows of all batches merged into ``target``."""
+    return read_parts(spark, f"{target}/batches", "batch").select(*CURRENT_COLUMNS)
+
 
+# ------------------------------------------------------------ history
 
-def merge_batch(
-    spark: SparkSession, target: str, batch: DataFrame, version: int | None = None, compact_every: int = 32
-) -> int:
-    """Merge accepted posting rows into the url-keyed target; returns the new version.
+def record_history(rows: DataFrame, target: str, batches: DataFrame | None = None) -> DataFrame:
+    """Add accepted posting rows, with the name of their ``batch``, to the history under ``target``.
 
-    A merge writes only its batch, reduced to one row per url, so it costs
-    what the batch costs however large the target is. ``read_current`` takes
-    the latest row per url over all of them; every ``compact_every`` merges
-    that result is stored, so reads have few batches to go through. Merging a
-    batch again yields the same rows. Pass the current ``version`` when known
-    to skip looking it up.
+    Batches are kept as in ``merge_batches``. Versions are drawn up anew from all of them, since a
+    late page can split a version or join two.
     """
-    version = 1 + (latest_version(spark, target) if version is None else version)
-    delta = latest_per_url(batch.select(*CURRENT_COLUMNS))
-    delta.write.mode("overwrite").parquet(f"{target.rstrip('/')}/deltas/version={version}")
-    if version % compact_every == 0:
-        compact(spark, target, version)
-    return version
-
-
-def compact(spark: SparkSession, target: str, version: int) -> None:
-    """Store the table as of ``version`` whole. It counts once its row in ``compacted`` is written."""
-    root = target.rstrip("/")
-    read_current(spark, target, version).write.mode("overwrite").parquet(f"{root}/whole/version={version}")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/compacted")
-
-
-def read_current(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
-    """One row per url, the latest over all merged batches up to ``version``."""
-    root = target.rstrip("/")
-    version = latest_version(spark, target) if version is None else version
-    if version == 0:
-        raise FileNotFoundError(f"no version under {target}")
-    whole = latest_version(spark, target, "compacted")
-    if whole > version:
-        whole = 0
-    rows = spark.read.parquet(f"{root}/deltas").filter(F.col("version").between(whole + 1, version))
-    rows = rows.select(*CURRENT_COLUMNS)
-    if whole:
-        rows = rows.unionByName(spark.read.parquet(f"{root}/whole/version={whole}").select(*CURRENT_COLUMNS))
-    return latest_per_url(rows)
+    spark = rows.sparkSession
+    write_parts(rows.select("batch", *CURRENT_COLUMNS), f"{target}/batches", "batch", batches)
+    write_layer(posting_versions(accepted_rows(spark, target)), f"{target}/history")
+    return read_layer(spark, f"{target}/history")

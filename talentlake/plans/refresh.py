@@ -11,7 +11,8 @@ Stages run in order, each replacing its layer under one root folder:
 After a stage succeeds a marker records it for the run key. A restart
 skips the leading stages whose markers carry the same run key and reruns
 everything from the first stage that did not finish, so a stopped run and
-an uninterrupted one leave the same layers. Only the leading run of done
+an uninterrupted one leave the same layers. A run that is complete is never
+resumed; the next one starts afresh. Only the leading run of done
 markers counts, so markers a rerun stage leaves behind further down are
 never trusted. A stage that fails raises; the
 later stages do not run.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentlake.plans.extraction import extract_batch, landing_rows
 from talentlake.plans.gold import build_gold
@@ -88,6 +90,12 @@ def _run_stage(spark: SparkSession, stage: str, pages: DataFrame, paths: dict, a
         raise ValueError(f"unknown stage {stage!r}")
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Number of rows and a sum of their hashes over all columns; a repeated row counts each time."""
+    rows, hashes = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(20)"))).first()
+    return f"{rows}/{hashes}"
+
+
 def run_pipeline(
     spark: SparkSession,
     pages: DataFrame,
@@ -98,13 +106,16 @@ def run_pipeline(
 ) -> DataFrame:
     """Run the refresh from ``pages`` to gold under ``root``; returns gold read back.
 
-    ``run_key`` identifies the run (default: the as_of day); markers of
-    another key never count as done. ``stop_after`` ends the run after the
-    named stage, as a planned stop, and returns None.
+    ``run_key`` identifies the run (default: the as_of day and a fingerprint of the
+    pages); markers of another key never count as done. Only a run that stopped is
+    resumed: after a complete one every stage runs again. ``stop_after`` ends the
+    run after the named stage, as a planned stop, and returns None.
     """
-    key = str(run_key if run_key is not None else as_of)
+    key = str(run_key if run_key is not None else f"{as_of}/{fingerprint(pages)}")
     paths = layer_paths(root)
     done = completed_stages(spark, root, key)
+    if len(done) == len(STAGES):
+        done = []
     # What follows the first stage to run is outdated, whatever run it came from.
     for stage in STAGES[len(done) :]:
         if _marker(spark, paths, stage):

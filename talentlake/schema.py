@@ -66,6 +66,10 @@ EXTRACTED_FIELDS = [
     "modelo_contrato",
 ]
 
+# A posting's fields as shown on its page, and with the page they come from.
+POSTING_FIELDS = EXTRACTED_FIELDS + ["beneficios", "descricao_vaga"]
+CURRENT_COLUMNS = ["url", "page_id", "fetched_at"] + POSTING_FIELDS
+
 DETAIL_PAGES_SCHEMA = StructType(
     [
         StructField("page_id", LongType(), True),

@@ -154,6 +154,23 @@ def test_repeated_stops_at_first_gap():
     assert H.repeated_texts(root, H.compile_path("/div[3]/span[j]")) == []
 
 
+def test_repeated_elements_of_each_site(spark):
+    """Worked by hand: a list item without its span ends site A's benefits; site B gives its body paragraphs."""
+    gap = page_a({**A_FIELDS, "benefits": ["VR", "GAP", "Plano"]}).replace("<span>GAP</span>", "GAP")
+    untitled = page_b({**B_FIELDS, "title": None, "paragraphs": ["Um  só\nparágrafo", "", "Dois &amp; três"]})
+    none = page_b({**B_FIELDS, "paragraphs": []})
+    pages = [(1, "A", 1, 1, gap), (1, "A", 1, 1, gap), (2, "B", 4, 1, untitled), (3, "B", 4, 2, none), (4, "A", 1, 2, none)]
+    out = X.extract_repeated(X.parse_detail_pages(frame(spark, [*pages, (5, "C", 9, 1, gap)])))
+    assert sorted(map(tuple, out.collect())) == [
+        (1, "A", ["VR"]),
+        (1, "A", ["VR"]),
+        (2, "B", ["Um só\nparágrafo", "", "Dois &amp; três"]),
+        (3, "B", []),
+        (4, "A", []),
+        (5, "C", []),
+    ]
+
+
 def test_listing_cards_in_page_order(spark):
     a = (
         "<html><body><div><div id='todasVagas'><ul>"

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake.plans import incremental as INC
-from talentlake.plans.refresh import STAGES, completed_stages, run_pipeline
-from talentlake.schema import BRONZE_SCHEMA, RAW_COLUMNS
+from talentlake.plans.refresh import STAGES, completed_stages, fingerprint, run_pipeline
+from talentlake.schema import BRONZE_SCHEMA, DETAIL_PAGES_SCHEMA, RAW_COLUMNS
 from talentlake.sources.csv import read_raw_csv, write_raw_csv
 from talentlake.sources.layers import land_batch, promote_to_bronze, read_layer, write_layer
 from talentlake.sources.tables import read_detail_pages
@@ -127,13 +127,43 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
         ("u2", 4, t(2, 9)) + base,
     ]
     schema = "url string, page_id long, fetched_at timestamp, " + ", ".join(f"{c} string" for c in cols[3:])
-    batches = [spark.createDataFrame([r], schema) for r in rows]
     expected = rows_of_spark(INC.latest_per_url(spark.createDataFrame(rows, schema)))
     for order in ([0, 1, 2, 3], [3, 2, 1, 0], [1, 3, 0, 2]):
         target = f"{scratch}/target-{''.join(map(str, order))}"
-        v = 0
-        for i in order:
-            v = INC.merge_batch(spark, target, batches[i], v, compact_every=2)
-        v = INC.merge_batch(spark, target, batches[order[0]], v)
-        assert rows_of_spark(INC.read_current(spark, target, v)) == expected
-    assert {r.url: r.nome_vaga for r in INC.read_current(spark, target).collect()} == {"u1": "tie", "u2": "t"}
+        for i in [*order, order[0]]:
+            batch = spark.createDataFrame([(f"b{i}", *rows[i])], f"batch string, {schema}")
+            current = INC.merge_batches(batch, target)
+        assert rows_of_spark(current) == expected
+    assert {r.url: r.nome_vaga for r in current.collect()} == {"u1": "tie", "u2": "t"}
+    # The batch that held the latest page comes again without rows.
+    again = INC.merge_batches(batch.filter("false"), target, batches=batch.select(F.lit("b2").alias("batch")))
+    assert {r.url: r.nome_vaga for r in again.collect()} == {"u1": "new", "u2": "t"}
+
+
+def made_pages(spark, page_id, title, url="u"):
+    """One made-up site B page that is accepted."""
+    html = (
+        "<html><body><main><div><div><div><div><div><div>"
+        f"<div><h1 class='ps-2 ps-md-0 h4 fw-bold m-0 ajuste-titulo-vaga'>{title}</h1>"
+        "<p class='ps-2 ps-md-0 m-0 ajuste-nome-empresa'>Firma</p></div><div></div>"
+        "<ul><li>Recife</li></ul></div></div></div><div><p class='mb-0'><small><b>hoje</b></small></p></div>"
+        "<div><div><div><p>Sobre</p><div><p>python</p></div><p>Requisitos</p><p>sql</p></div></div></div>"
+        "</div></div></div></main></body></html>"
+    )
+    seen = datetime.datetime(2024, 11, 1, 8)
+    return spark.createDataFrame([(page_id, "B", "dados", 4, 1, url, seen.date(), seen, html)], DETAIL_PAGES_SCHEMA)
+
+
+def test_refresh_never_returns_the_gold_of_other_pages(spark, scratch):
+    """A complete run is not resumed, and repeated rows and urls count in what tells pages apart."""
+    one, two = made_pages(spark, 1, "Data Engineer"), made_pages(spark, 2, "Data Analyst")
+    tables = [one.union(one), two.union(two), one.union(two).union(two), one.union(one)]
+    titles = [["Data Engineer"] * 2, ["Data Analyst"] * 2, ["Data Analyst"] * 2 + ["Data Engineer"], ["Data Engineer"] * 2]
+    for pages, want in zip(tables, titles, strict=True):
+        gold = run_pipeline(spark, pages, f"{scratch}/refresh", "2024-11-13")
+        assert sorted(r.nome_vaga for r in gold.collect()) == want
+    prints = {fingerprint(p) for p in [*tables, made_pages(spark, 1, "Data Engineer", "other").union(one)]}
+    assert len(prints) == 4
+    # A run that stopped goes on only for the same pages.
+    run_pipeline(spark, one, f"{scratch}/stopped", "2024-11-13", stop_after="landing")
+    assert [r.nome_vaga for r in run_pipeline(spark, two, f"{scratch}/stopped", "2024-11-13").collect()] == ["Data Analyst"]
