@@ -24,16 +24,21 @@ from pyspark.sql import types as T
 
 from talentlake.llm.words import slices
 from talentlake.session import ship_package
+from talentlake.sources.workspace import stored
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# All patterns take time in proportion to the text, however long its runs of digits or letters are:
+# they start at the beginning of a run only and never go back within one.
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 AROUND = 2
-LONGEST = 32  # words in a stretch; longer ones are decoded in parts
+# Long stretches are decoded in parts of PART words, each with OVERLAP words more on both sides.
+PART, OVERLAP = 32, 16
 EDGES = ".,;:!?\"'()[]{}<>|"
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -45,13 +50,26 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[Span]:
+    """E-mail addresses: around each @, the characters before it that may stand there, and a domain."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in LOCAL:
+            start -= 1
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            end = domain.end()
+            yield start, 0, end
+        at = text.find("@", at + 1)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the patterns find, by start and then kind."""
-    spans = []
-    if "@" in text:
-        spans += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+    spans = list(email_spans(text))
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.group().split(".")):
+        parts = [p.lstrip("0") for p in m.group().split(".")]
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in parts):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
@@ -68,7 +86,7 @@ def shape(word: str) -> str:
     """Digits as 0, letters as a or A; runs of letters shortened, runs of digits up to four told apart."""
     word = re.sub(r"[A-ZÀ-Þ]+", "A", word.strip(",;:!?\"'[]{}<>|").rstrip("."))
     word = re.sub(r"[^\W\dA_]+", "a", word)
-    return re.sub(r"[0-9]+", lambda m: "0" * min(len(m.group()), 5), word)[:40]
+    return re.sub(r"[0-9]+", lambda m: "0" * min(len(m.group()), 5), word)
 
 
 def features(shapes: list[str]) -> list[list[str]]:
@@ -86,7 +104,7 @@ def stretches(text: str) -> list[list[re.Match]]:
     for i, word in enumerate(words):
         if TELLING.search(word.group()):
             first, last = max(i - AROUND, upto), min(i + AROUND + 1, len(words))
-            if out and first <= upto and len(out[-1]) < LONGEST:
+            if out and first <= upto:
                 out[-1] += words[upto:last]
             else:
                 out.append(words[max(first, upto, 0) : last])
@@ -111,6 +129,15 @@ class ShapeField:
 
     def decode(self, runs: list[list[str]]) -> list[np.ndarray]:
         """The likeliest labels of each run of word shapes."""
+        cuts = [(i, k) for i, run in enumerate(runs) for k in range(0, len(run), PART)]
+        parts = self._decode([runs[i][max(k - OVERLAP, 0) : k + PART + OVERLAP] for i, k in cuts])
+        out: list[list[np.ndarray]] = [[] for _ in runs]
+        for (i, k), labels in zip(cuts, parts, strict=True):
+            before = min(k, OVERLAP)
+            out[i].append(labels[before : before + PART])
+        return [np.concatenate(labels) for labels in out]
+
+    def _decode(self, runs: list[list[str]]) -> list[np.ndarray]:
         if not runs:
             return []
         at, sizes = self.scores(runs)
@@ -207,13 +234,30 @@ def labelled_words(texts: list[str]) -> tuple[list[list[str]], list[list[int]]]:
     return runs, labels
 
 
-def train(df: DataFrame, text: str = "text", max_texts: int = 2000) -> ShapeField:
-    """A field trained on about ``max_texts`` texts that hold a digit or @, picked by a hash of the text."""
-    telling = df.select(F.col(text).alias("t")).filter(F.col("t").rlike("[0-9@]") & (F.length("t") < 20_000))
-    share = (max_texts << 20) // max(telling.count(), max_texts)
-    picked = telling.filter(F.pmod(F.xxhash64("t"), F.lit(1 << 20)) < share)
-    rows = picked.collect()  # about max_texts
-    return train_field(*labelled_words([r.t for r in rows]))
+def train(df: DataFrame, text: str = "text", max_texts: int = 2000, max_runs: int = 20_000) -> ShapeField:
+    """A field trained on about ``max_texts`` different texts that hold a digit or @, picked by a hash of the text.
+
+    They are labelled in tasks. Of their stretches of words, cut at PART words, about ``max_runs`` are taken.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    telling = df.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    picked = telling.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (max_texts << 20) // max(telling.count(), max_texts))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            runs, labels = labelled_words(batch.column("text").to_pylist())
+            pairs = [(run[k : k + PART], own[k : k + PART]) for run, own in zip(runs, labels, strict=True) for k in range(0, len(run), PART)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p[0] for p in pairs], pa.list_(pa.string())), pa.array([p[1] for p in pairs], pa.list_(pa.int32()))],
+                ["shapes", "kinds"],
+            )
+
+    runs = stored(spark, picked.distinct().mapInArrow(label, "shapes array<string>, kinds array<int>"), "labelled-words")
+    number = F.monotonically_increasing_id()  # stored rows: equal stretches are picked one by one
+    share = (max_runs << 20) // max(runs.count(), max_runs)
+    rows = runs.filter(F.pmod(F.xxhash64(number, "shapes"), F.lit(1 << 20)) < share).collect()  # about max_runs
+    return train_field([r.shapes for r in rows], [r.kinds for r in rows])
 
 
 def _added(words: list[re.Match], labels: np.ndarray, spans: list[Span]) -> Iterator[Span]:
