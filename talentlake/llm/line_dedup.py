@@ -26,12 +26,16 @@ def _text_key(text: Column) -> Column:
 
 
 def line_keys(text: str) -> Column:
-    """For each line of a text, two 64-bit hashes of its key; null for an empty key."""
+    """For each line of a text, the MD5 of its key; null for an empty key.
+
+    It is text because Spark finds the different elements of an array by hashing only for
+    simple types; structs and bytes it compares all with all.
+    """
     return F.expr(
         f"""transform(
               transform(split({text}, '\\n', -1),
                         l -> translate(trim(BOTH '{ENDS}' FROM l), '{UPPER}', '{LOWER}')),
-              k -> IF(k = '', NULL, named_struct('a', xxhash64(k), 'b', xxhash64(1, k))))"""
+              k -> IF(k = '', NULL, md5(k)))"""
     )
 
 
@@ -40,33 +44,40 @@ def drop_shared_lines(df: DataFrame, min_docs: int = 10, text: str = "text") ->
 
     The columns n_lines and n_dropped are replaced if ``df`` has them.
     """
-    docs = df.withColumn(text, F.coalesce(F.col(text), F.lit("")))
-    keyed = stored(
-        df.sparkSession,
-        docs.select(_text_key(F.col(text)).alias("doc"), line_keys(text).alias("keys")),
-        "line-keys",
-    )
-    shared = (
+    spark = df.sparkSession
+    # The row travels as one value, so that no column of it can clash with another.
+    own = F.coalesce(F.col(text), F.lit(""))
+    docs = df.select(F.struct(*df.columns).alias("row"), own.alias("text")).withColumn("doc", _text_key(F.col("text")))
+    keyed = stored(spark, docs.select("doc", line_keys("text").alias("keys")), "line-keys")
+    # What is joined is stored first: Spark then knows its size, and sends it to all tasks or splits hot keys.
+    shared = stored(
+        spark,
         keyed.select(F.explode(F.array_distinct("keys")).alias("key"))
         .filter("key IS NOT NULL")
         .groupBy("key")
         .count()
         .filter(F.col("count") >= min_docs)
-        .select("key")
+        .select("key"),
+        "shared-lines",
     )
-    dropped = (
+    dropped = stored(
+        spark,
         keyed.select("doc", F.posexplode("keys").alias("pos", "key"))
         .join(shared, "key")
         .groupBy("doc")
-        .agg(F.collect_set("pos").alias("_gone"))
+        .agg(F.collect_set("pos").alias("gone")),
+        "dropped-lines",
     )
-    kept = F.expr("filter(_lines, (l, i) -> NOT array_contains(_gone, i))")
+    left = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i])")
+    added = [c for c in ("n_lines", "n_dropped") if c not in df.columns]
+    out = {
+        text: F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.coalesce(F.size("gone"), F.lit(0)).cast("long"),
+    }
     return (
-        docs.withColumn("_doc", _text_key(F.col(text)))
-        .join(dropped, F.col("_doc") == F.col("doc"), "left")
-        .withColumn("_lines", F.split(text, "\n", -1))
-        .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-        .withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-        .select(*df.columns, *[c for c in ("n_lines", "n_dropped") if c not in df.columns])
+        docs.join(dropped, "doc", "left")
+        # Exploding the one list settles it: merged into the steps below, it would be split anew for every line.
+        .select("*", F.explode(F.array(F.split("text", "\n", -1))).alias("lines"))
+        .select(*[out[c].alias(c) if c in out else F.col("row").getField(c).alias(c) for c in [*df.columns, *added]])
     )
