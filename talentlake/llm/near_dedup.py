@@ -64,6 +64,16 @@ def shingles(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mixed(out), before
 
 
+def different(elements: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different shingles, and the number before each text (and in all)."""
+    owner = np.repeat(np.arange(len(before) - 1), np.diff(before))
+    order = np.lexsort((elements, owner))
+    elements, owner = elements[order], owner[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1])
+    return elements[new], np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(before) - 1))])
+
+
 def signatures(elements: np.ndarray, weights: np.ndarray, before: np.ndarray, k: int = COORDINATES) -> np.ndarray:
     """DartMinHash signatures of weighted sets: for each set, k dart names of 32 bits.
 
@@ -112,7 +122,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, before: np.ndarray, k:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, starts = word_hashes(*text_bytes(batch.column("text")))
-        found, before = shingles(words, starts)
+        found, before = different(*shingles(words, starts))
         signed = signatures(found, np.ones(len(found)), before)
         keys = np.full((len(signed), BANDS), np.uint64(0))
         for j in range(BAND_ROWS):
@@ -138,8 +148,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found, before = shingles(*word_hashes(*text_bytes(batch.column("text"))))
-        sets = [np.unique(found[a:b]) for a, b in zip(before[:-1], before[1:], strict=True)]
+        found, before = different(*shingles(*word_hashes(*text_bytes(batch.column("text")))))
+        sets = [found[a:b] for a, b in zip(before[:-1], before[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(ROW),
@@ -194,8 +204,13 @@ def _classes(rows: DataFrame, threshold: float) -> DataFrame:
     bands = signed.join(texts.select(F.col("node").alias(ROW)), ROW, "left_semi").select(
         F.col(ROW).alias("node"), F.explode("keys").alias("key")
     )
-    first = bands.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
-    candidates = bands.join(first.select("key", "a"), "key").select("a", F.col("node").alias("b"))
+    # What is joined is stored first: Spark then knows its size, and sends it to all tasks or splits hot keys.
+    first = stored(
+        spark,
+        bands.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("key", "a"),
+        "shared-bands",
+    )
+    candidates = bands.join(first, "key").select("a", F.col("node").alias("b"))
     families = stored(spark, connected_components(candidates), "families")
     sets = stored(
         spark,
@@ -231,9 +246,13 @@ def _classes(rows: DataFrame, threshold: float) -> DataFrame:
 
 def _keepers(rows: DataFrame, threshold: float) -> DataFrame:
     classes = stored(rows.sparkSession, _classes(rows, threshold), "near-classes")
-    first = classes.groupBy("class").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"),
-        F.count("*").alias("class_size"),
+    first = stored(
+        rows.sparkSession,
+        classes.groupBy("class").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"),
+            F.count("*").alias("class_size"),
+        ),
+        "class-keepers",
     )
     return classes.join(first, "class").select(
         ROW,
