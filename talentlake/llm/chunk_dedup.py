@@ -74,16 +74,25 @@ def _groups(rows: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "hash", "variant"))).alias("recipe"))
     )
     listed = stored(spark, cut.select(ROW, "doc_id", "text_sha256").join(lists, ROW), "chunk-lists")
-    groups = listed.groupBy("recipe").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"),
-        F.count("*").alias("group_size"),
+    # Only groups of several rows are joined back, and stored first, so that Spark knows their size
+    # and sends them to all tasks or splits a hot recipe.
+    groups = stored(
+        spark,
+        listed.groupBy("recipe")
+        .agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"),
+            F.count("*").alias("group_size"),
+        )
+        .filter("group_size > 1"),
+        "equal-texts",
     )
-    return listed.join(groups, "recipe").select(
+    alone = F.col("group_size").isNull()
+    return listed.join(groups, "recipe", "left").select(
         ROW,
         "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (alone | (F.col(ROW) == F.col(f"first.{ROW}"))).alias("kept"),
         "text_sha256",
     )
 
