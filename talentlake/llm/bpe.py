@@ -19,11 +19,12 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from talentlake.llm.words import slices
+from talentlake.llm.words import SLICE_ROWS, slices
 from talentlake.session import ship_package
 
 SPLIT_PATTERN = (
@@ -42,9 +43,10 @@ class ByteBPE:
             base64.b64decode(token): int(rank)
             for token, rank in (line.split() for line in rank_file.splitlines() if line)
         }
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
         self.split = regex.compile(pattern).findall
-        self.marks = [0] * ((max(self.tokens) >> 8) + 1)
+        self.marks = [0] * (len(self.tokens) // 256 + 1)
         self.memo: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -111,8 +113,15 @@ class ByteBPE:
         known, remember = self.memo.get, self._remember
         return np.frombuffer(b"".join([known(p) or remember(p) for p in self.split(text)]), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids: its tokens stand one after another, so only the cuts change."""
+        pieces = self.tokens.take(ids.flatten())
+        if pieces.null_count:
+            raise ValueError("a token id is missing or not in the rank table")
+        _, offsets, data = pieces.buffers()
+        cuts = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False))])
+        ends = np.frombuffer(offsets, np.int64)[cuts] if len(pieces) else np.zeros(len(cuts), np.int64)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data]).cast(pa.binary())
 
 
 _LOADED: dict[tuple[int, str], ByteBPE] = {}
@@ -172,8 +181,8 @@ def decode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(table.value, pattern)
         for batch in batches:
-            column = batch.column(ids)
-            texts = [coder.decode(column[i].as_py() or []) for i in range(len(column))]
-            yield _with_column(batch, out, pa.array(texts, pa.binary()))
+            for first in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                yield _with_column(part, out, coder.decode(part.column(ids)))
 
     return df.mapInArrow(run, _schema_with(df, out, T.BinaryType()))
