@@ -93,6 +93,11 @@ def strip_unicode(c: Column) -> Column:
     return F.regexp_replace(c, rf"(?U)^{_WS}+|{_WS}+\z", "")
 
 
+def match_key(c) -> Column:
+    """Accent-folded, lower-cased, white-space runs made one space, trimmed: equal for texts that agree."""
+    return strip_unicode(F.regexp_replace(F.lower(fold_accents(c)), r"(?U)\s+", " "))
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 

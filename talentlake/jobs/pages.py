@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import text as T
-from talentlake.operators import clean, crawl, titles
+from talentlake.operators import clean, crawl, market, search, titles
 from talentlake.operators import extract as X
 from talentlake.plans.extraction import extract_batch, flatten, landing_rows
-from talentlake.plans.incremental import latest_per_url
+from talentlake.plans.incremental import latest_per_url, silver_by_day
+from talentlake.schema import RAW_COLUMNS
 from talentlake.sources.tables import read_detail_pages, read_listing_pages, read_searches
 from talentlake.sources.workspace import new_run_folder, stored
 
@@ -133,15 +134,10 @@ def posting_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _match_key(c: str):
-    """Accent-folded, lower-cased, white-space runs made one space, trimmed."""
-    return T.strip_unicode(F.regexp_replace(F.lower(T.fold_accents(c)), r"(?U)\s+", " "))
-
-
 def cross_site_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Title and company keys offered on both sites, with distinct urls per site."""
     accepted = _accepted(spark, folder).select(
-        "site", "url", _match_key("nome_vaga").alias("title_key"), _match_key("empresa").alias("company_key")
+        "site", "url", T.match_key("nome_vaga").alias("title_key"), T.match_key("empresa").alias("company_key")
     )
     per_site = accepted.groupBy("title_key", "company_key", "site").agg(
         F.count_distinct("url").alias("urls")
@@ -197,6 +193,26 @@ def open_postings_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.open_by_day(_fetches(spark, folder), crawl.day_grid(crawled, "search", crawled))
 
 
+def posting_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long postings stay open per searched role, those still open counted as far as they are known."""
+    latest = read_detail_pages(spark, folder).agg(F.max("crawl_day")).scalar()
+    return crawl.survival(_fetches(spark, folder), latest)
+
+
+def weekly_market_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's postings by title, location, contract, seniority and work mode, with the week before."""
+    rows, _ = extract_batch(spark, read_detail_pages(spark, folder), new_run_folder(spark, "weekly-changes"))
+    # As one value the page passes the text rules unchanged.
+    extracted = rows.select(*RAW_COLUMNS, "crawl_day", F.struct("url", "fetched_at", "page_id").alias("page"))
+    return market.weekly_changes(clean.classify_work_mode(silver_by_day(extracted)))
+
+
+def search_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty current postings that fit each saved search best."""
+    current = latest_per_url(flatten(_accepted(spark, folder))).select("url", "nome_vaga", "descricao_vaga")
+    return search.best_postings(current, read_searches(spark, folder), top=20)
+
+
 def advertised_pay_by_title(spark: SparkSession, folder: str) -> DataFrame:
     """Mean advertised pay per job title over the latest accepted page of each url."""
     current = latest_per_url(flatten(_accepted(spark, folder))).select("nome_vaga", "faixa_salario")

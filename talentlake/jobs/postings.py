@@ -256,3 +256,11 @@ def unrecognized_values(spark: SparkSession, folder: str) -> DataFrame:
 def skill_salary_premium(spark: SparkSession, folder: str) -> DataFrame:
     """How much more postings naming a skill pay than others of the same title and seniority."""
     return pay.skill_premium(with_skills(silver_rows(spark, folder)))
+
+
+def skill_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and phrases that mark data postings, to extend the skill vocabulary by."""
+    bronze = read_bronze_as_landed(spark, folder).select("id", "nome_vaga", "descricao_vaga").dropDuplicates(["id"])
+    folded = clean.fold_accents(bronze.dropna(subset=["nome_vaga", "descricao_vaga"]))
+    marked = folded.select(clean.role_match("nome_vaga", ignore_case=True).alias("data"), F.lower("descricao_vaga").alias("text"))
+    return skills.telling_phrases(stored(spark, marked, "folded-descriptions"))

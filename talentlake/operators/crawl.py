@@ -7,7 +7,7 @@ one per stored page. Both are reduced per url before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,3 +75,27 @@ def open_by_day(fetches: DataFrame, grid: DataFrame) -> DataFrame:
         .withColumn("open_postings", F.sum(F.col("opened") - F.col("last_seen")).over(upto) + F.col("last_seen"))
         .select("crawl_day", "search", "open_postings", "opened", "last_seen")
     )
+
+
+def survival(fetches: DataFrame, latest: Column) -> DataFrame:
+    """Per search and stay (days from a url's first to its last accepted page): share of postings open longer.
+
+    This is the product-limit estimate: a url last seen on the ``latest`` day of all
+    crawls is still open, and counts among those at risk only up to its stay so far.
+    """
+    stays = (
+        fetches.filter("accepted")
+        .groupBy("search", "url")
+        .agg(F.min("crawl_day").alias("first"), F.max("crawl_day").alias("last"))
+        .select("search", F.date_diff("last", "first").alias("days"), (F.col("last") < latest).alias("ended"))
+        .groupBy("search", "days")
+        .agg(F.count("*").alias("urls"), F.count_if("ended").alias("closed"))
+    )
+    longer = Window.partitionBy("search").orderBy(F.desc("days"))  # one row per day
+    upto = Window.partitionBy("search").orderBy("days")
+    return (
+        stays.withColumn("at_risk", F.sum("urls").over(longer))
+        .filter("closed > 0")
+        .withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(upto))
+        .select("search", "days", "at_risk", "closed", "open_share")
+    )

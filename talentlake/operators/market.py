@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions import text as T
+from talentlake.sources.workspace import stored
 from talentlake.vocab import CONTRACT_CLT, CONTRACT_INTERNSHIP, CONTRACT_PJ, DEFAULT_BENEFITS
 
 
@@ -131,3 +132,47 @@ def unrecognized_values(silver: DataFrame) -> DataFrame:
         F.count("*").alias("postings")
     )
     return counts.select("*", (F.col("postings") / _row_total(silver)).alias("share"))
+
+
+WEEKLY_FIELDS = ["nome_vaga", "localizacao", "modelo_contrato", "nivel_experiencia", "modalidade_trabalho"]
+
+
+def weekly_changes(silver: DataFrame) -> DataFrame:
+    """Per week, field and value: postings and their share, with those of the calendar week before.
+
+    ``silver`` has a crawl_day and its ``page`` (url, fetched_at, page_id). A url counts
+    once a week, as its latest page shows it. Each count is also handed on to the
+    next week, so weeks are compared without joining the counts to themselves.
+    """
+    week = F.trunc("crawl_day", "week").alias("week")  # Monday
+    latest = silver.groupBy(week, F.col("page.url").alias("url")).agg(
+        F.max_by(F.struct(*WEEKLY_FIELDS), F.struct("page.fetched_at", "page.page_id")).alias("row")
+    )
+    values = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"row.{c}").alias("value")) for c in WEEKLY_FIELDS])
+    counts = latest.select("week", F.inline(values)).groupBy("week", "field", "value").agg(F.count("*").alias("n"))
+    counts = stored(silver.sparkSession, counts, "weekly-counts")
+    none = F.lit(0).cast("long")
+    now_and_next = F.array(
+        *[
+            F.struct(week.alias("week"), now.alias("postings"), before.alias("previous_postings"))
+            for week, now, before in ((F.col("week"), F.col("n"), none), (F.date_add("week", 7), none, F.col("n")))
+        ]
+    )
+    totals = counts.filter(F.col("field") == WEEKLY_FIELDS[0]).groupBy("week").agg(F.sum("n").alias("urls"))
+    before = totals.select(F.date_add("week", 7).alias("week"), F.col("urls").alias("urls_before"))
+    return (
+        counts.select("field", "value", F.inline(now_and_next))
+        .groupBy("week", "field", "value")
+        .agg(F.sum("postings").alias("postings"), F.sum("previous_postings").alias("previous_postings"))
+        .join(totals, "week")
+        .join(before, "week", "left")
+        .select(
+            "week",
+            "field",
+            "value",
+            "postings",
+            (F.col("postings") / F.col("urls")).alias("share"),
+            F.when(F.col("urls_before").isNotNull(), F.col("previous_postings")).alias("previous_postings"),
+            (F.col("previous_postings") / F.col("urls_before")).alias("previous_share"),
+        )
+    )

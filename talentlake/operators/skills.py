@@ -121,3 +121,34 @@ def title_market_profile(gold: DataFrame) -> DataFrame:
     return base.join(top, base["nome_vaga"].eqNullSafe(top["__title"]), "left").select(
         "nome_vaga", "postings", "remote_share", "media_salarial", "top_skill"
     )
+
+
+def telling_phrases(postings: DataFrame, min_percent: int = 1, skills=SKILLS) -> DataFrame:
+    """Phrases of one to three words that data postings hold more often than others do.
+
+    ``postings`` are rows of (data, text): whether it is a data posting, and its accent-folded,
+    lower-cased description. A phrase's words have only white space between them. It counts once
+    per posting, and at least ``min_percent`` of the data postings hold it. ``lift`` compares its share
+    of data postings with its share of the others; ``known`` tells whether it spells one of ``skills``.
+    """
+    sizes = {r.data: r["count"] for r in postings.groupBy("data").count().collect()}
+    ours, others = sizes.get(True, 0), sizes.get(False, 0)
+    # Lists of words between punctuation marks, then every phrase of each.
+    pieces = r"""transform(split(text, '(?U)[^\\p{L}\\p{Nd}\\s]+'), p -> filter(split(p, '(?U)\\s+'), w -> w <> ''))"""
+    phrases = f"""array_distinct(flatten(flatten(transform({pieces}, w -> transform(sequence(1, 3), k ->
+        IF(size(w) < k, CAST(array() AS array<string>),
+           transform(sequence(1, size(w) - k + 1), i -> array_join(slice(w, i, k), ' '))))))))"""
+    counts = (
+        postings.select("data", F.explode(F.expr(phrases)).alias("phrase"))
+        .groupBy("phrase")
+        .agg(F.count_if("data").alias("data_postings"), F.count_if(~F.col("data")).alias("other_postings"))
+        .filter(F.col("data_postings") * 100 >= ours * min_percent)
+    )
+    share, other = F.col("data_postings") / F.lit(max(ours, 1)), F.col("other_postings") / F.lit(max(others, 1))
+    return counts.filter((F.col("data_postings") > 0) & (share > other)).select(
+        "phrase",
+        "data_postings",
+        "other_postings",
+        F.try_divide(share, other).alias("lift"),
+        F.replace("phrase", F.lit(" "), F.lit("")).isin([s.lower() for s in skills]).alias("known"),
+    )
