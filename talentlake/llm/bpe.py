@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# Merged pieces a Python worker remembers; it starts afresh when they are more.
+# Merged pieces a task remembers; it starts afresh when they are more.
 MEMO_PIECES = 700_000
 
 
@@ -128,7 +128,7 @@ _LOADED: dict[tuple[int, str], ByteBPE] = {}
 
 
 def _coder(rank_file: bytes, pattern: str) -> ByteBPE:
-    """The worker's coder for a table, kept with its memo from task to task."""
+    """The worker's coder for a table, kept from task to task."""
     key = (hash(rank_file), pattern)
     if key not in _LOADED:
         _LOADED.clear()
@@ -165,6 +165,7 @@ def encode(
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
             flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
             yield _with_column(batch, out, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+        coder.memo.clear()  # later stages in this worker need the memory
 
     return df.mapInArrow(run, _schema_with(df, out, T.ArrayType(T.IntegerType())))
 
