@@ -44,6 +44,8 @@ BANDS = 64
 BAND_ROWS = 8
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 500_000
+# Elements that are signed at once, unless a single set has more.
+SIGNED_ELEMENTS = 1 << 18
 
 _BAND_COORDINATES = np.array(
     [np.random.default_rng(7 + b).choice(COORDINATES, BAND_ROWS, replace=False) for b in range(BANDS)]
@@ -79,8 +81,21 @@ def signatures(elements: np.ndarray, weights: np.ndarray, before: np.ndarray, k:
 
     Two signatures agree in a coordinate with probability equal to the sets' weighted Jaccard
     similarity. ``before`` is the number of elements before each set (and in all). Elements of
-    weight over 1 take several regions of width 1. Empty sets get zeros.
+    weight over 1 take several regions of width 1. Empty sets get zeros. Sets are signed in
+    portions, so that the memory needed does not grow with their number.
     """
+    out = np.zeros((len(before) - 1, k), np.uint64)
+    first = 0
+    while first < len(out):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + SIGNED_ELEMENTS, "right")) - 1)
+        part = slice(before[first], before[last])
+        out[first:last] = _signed(elements[part], weights[part], before[first : last + 1] - before[first], k)
+        first = last
+    return out
+
+
+def _signed(elements: np.ndarray, weights: np.ndarray, before: np.ndarray, k: int) -> np.ndarray:
+    """The signatures of one portion of sets."""
     regions = np.ceil(weights).astype(np.int64)
     which = np.repeat(np.arange(len(elements)), regions)
     nth = np.arange(len(which)) - np.repeat(np.cumsum(regions) - regions, regions)
