@@ -47,8 +47,6 @@ STEMS = (4, 5, 6)
 # of a million rare words passes by chance.
 LEAST_EVIDENCE = 25.0
 LEAST_WEIGHT = 4.5
-# More evidence than this does not raise a score.
-EVIDENCE_CAP = 20.0
 MEMO_WORDS = 500_000
 
 # Possessive, so that a run as long as a text needs no memory for going back.
@@ -159,7 +157,7 @@ class ToxicityModel:
     def probability(self, evidence: float) -> float:
         if self.base == -math.inf:
             return 0.0
-        return 1 / (1 + math.exp(-min(max(self.base + self.slope * min(evidence, EVIDENCE_CAP), -30.0), 30.0)))
+        return 1 / (1 + math.exp(-min(max(self.base + self.slope * math.log1p(evidence), -30.0), 30.0)))
 
 
 def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,9 +256,12 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_marks: int = 50_000) ->
 
 
 def _fit_curve(model: ToxicityModel, sample: DataFrame) -> None:
-    """Logistic regression of the label on the evidence, by Newton steps halved until they help."""
+    """Logistic regression of the label on the evidence, by Newton steps halved until they help.
+
+    The curve rises with the logarithm of the evidence, so that a few texts with very much don't bend it.
+    """
     rows = score(sample, model).select("evidence", "toxic").toPandas()  # max_rows pairs of numbers
-    x = np.stack([np.ones(len(rows)), np.minimum(rows.evidence, EVIDENCE_CAP)])
+    x = np.stack([np.ones(len(rows)), np.log1p(rows.evidence)])
     sign = np.where(rows.toxic == 1, 1.0, -1.0)
     pull = np.diag([1e-3, 1e-1])
 

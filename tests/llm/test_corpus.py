@@ -244,6 +244,22 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).probability(3.0) == 0
 
 
+def test_more_evidence_always_scores_higher():
+    model = toxicity.ToxicityModel(slope=3.0, base=-5.0)
+    scores = [model.probability(evidence) for evidence in (0.0, 5.0, 20.0, 21.0, 60.0, 200.0)]
+    assert scores == sorted(set(scores))
+
+
+def test_near_copy_signatures_do_not_depend_on_portions(monkeypatch):
+    sizes = np.array([0, 3, 50, 0, 7, 20, 1])
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    elements = np.random.default_rng(5).integers(0, 1 << 63, before[-1], np.uint64)
+    weights = np.random.default_rng(6).uniform(0.2, 3, before[-1])
+    whole = near_dedup.signatures(elements, weights, before)
+    monkeypatch.setattr(near_dedup, "SIGNED_ELEMENTS", 10)
+    assert (near_dedup.signatures(elements, weights, before) == whole).all()
+
+
 def test_toxicity_finds_words_in_disguises_of_any_length():
     model = toxicity.ToxicityModel({"idiot$": 6.0, "scum$": 5.0})
     words = ["you", "are", "all", "very"] * 2000
