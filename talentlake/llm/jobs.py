@@ -89,7 +89,7 @@ def fold(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model learnt from the labelled documents outside fold 0."""
-    known = labels.filter(fold() != 0).select("doc_id", "toxic")
+    known = toxicity.pick_labels(labels.filter(fold() != 0).select("doc_id", "toxic"), "doc_id")
     return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"))
 
 

@@ -8,11 +8,12 @@ and stretched letters (idiooot) form a lattice of possible spellings, and
 Viterbi decoding picks the likeliest under the letter model. The restored
 words are looked up, and in letters spelled out one by one every word that they
 may hold, however long the disguised part is. The evidence of a text's different
-marks adds up and is turned into a probability by a logistic curve fitted on the
-same labels.
+marks adds up. The other words set its tone: each leans a little towards toxic or
+harmless texts. A logistic curve fitted on the same labels turns evidence and tone
+into a probability; the tone of the texts that it is fitted on comes from words
+counted in others.
 
-Nulls and empty texts have no evidence and get the share of toxic texts among
-those without marks. If no labelled text is toxic, every score is 0. Columns
+Nulls and empty texts have no evidence and a neutral tone. If no labelled text is toxic, every score is 0. Columns
 pass through; columns named like an output are replaced.
 """
 
@@ -26,6 +27,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,9 @@ STEMS = (4, 5, 6)
 # of a million rare words passes by chance.
 LEAST_EVIDENCE = 25.0
 LEAST_WEIGHT = 4.5
-MEMO_WORDS = 500_000
+MEMO_WORDS = 100_000
+# Texts that a word must be in to set a tone, and how many more speak for it being neutral.
+TONE_TEXTS, NEUTRAL_TEXTS = 5, 2.0
 
 # Possessive, so that a run as long as a text needs no memory for going back.
 SPACED = re.compile(r"(?<!\S)\S(?: \S(?!\S)){3,}+")
@@ -71,13 +75,15 @@ def _joined(chain: tuple) -> str:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the marks, the letter model (log probability of a letter after two) and the curve."""
+    """Weights of the marks, the letter model (log probability of a letter after two), the curve and the words' tones."""
 
     weights: dict[str, float] = field(default_factory=dict)
     letters: np.ndarray = field(default_factory=lambda: np.zeros((27, 27, 27)))
     slope: float = 0.0
     base: float = -math.inf
-    memo: dict[str, list[str]] = field(default_factory=dict)
+    tones: dict[str, float] = field(default_factory=dict)
+    lean: float = 0.0
+    memo: dict[str, tuple[list[str], float]] = field(default_factory=dict)
 
     @cached_property
     def word_sizes(self) -> list[int]:
@@ -138,26 +144,36 @@ class ToxicityModel:
         inside = self.words_in(words[-1]) if len(words) > 1 and SPELLED.fullmatch(plain) else []
         return max(best, inside, key=lambda known: sum(self.weights[m] for m in known))
 
-    def evidence(self, text: str | None) -> tuple[float, list[str]]:
-        """The sum of the weights of a text's different marks, and the marks."""
+    def read(self, text: str | None) -> tuple[float, list[str], float]:
+        """The sum of the weights of a text's different marks, the marks, and the tone of its other words."""
         text = (text or "").lower()
-        memo, found = self.memo, set()
-        for token in set(text.split()):
+        memo, found, tone = self.memo, set(), 0.0
+        tokens = set(text.split())
+        for token in tokens:
             known = memo.get(token)
             if known is None:
                 if len(memo) >= MEMO_WORDS:
                     memo.clear()
-                memo[token] = known = self.marks_of(token)
-            found.update(known)
+                marked = self.marks_of(token)
+                memo[token] = known = (marked, 0.0 if marked else self.tones.get(token.strip(PUNCTUATION), 0.0))
+            if known[0]:
+                found.update(known[0])
+            else:
+                tone += known[1]
         for spaced in SPACED.findall(text):
             found.update(self.words_in(self.restore(spaced)))
-        known = sorted(found)
-        return sum(self.weights[m] for m in known), known
+        marked = sorted(found)
+        return sum(self.weights[m] for m in marked), marked, tone / math.sqrt(len(tokens) or 1)
+
+    def evidence(self, text: str | None) -> tuple[float, list[str]]:
+        """The sum of the weights of a text's different marks, and the marks."""
+        return self.read(text)[:2]
 
-    def probability(self, evidence: float) -> float:
+    def probability(self, evidence: float, tone: float = 0.0) -> float:
         if self.base == -math.inf:
             return 0.0
-        return 1 / (1 + math.exp(-min(max(self.base + self.slope * math.log1p(evidence), -30.0), 30.0)))
+        height = self.base + self.slope * math.log1p(evidence) + self.lean * tone
+        return 1 / (1 + math.exp(-min(max(height, -30.0), 30.0)))
 
 
 def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +213,16 @@ def _letter_model(counts: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(2, keepdims=True))
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, max_marks: int = 50_000) -> ToxicityModel:
+def pick_labels(labels: DataFrame, key: str, max_rows: int = 20_000) -> DataFrame:
+    """At most ``max_rows`` rows that have a label, picked by a hash of their key, before any text is read."""
+    return labels.dropna(subset=["toxic"]).orderBy(F.xxhash64(key), key, "toxic").limit(max_rows)
+
+
+def fit(labelled: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn from rows of (text, toxic).
 
-    ``max_rows`` bounds the labelled texts that are read, picked by a hash of the text;
-    ``max_marks`` the marks kept, the strongest first. Rows without a label are ignored.
+    ``max_rows`` bounds the labelled texts that are read, on average, by a hash of the text; ``pick_labels``
+    gives a strict bound. All marks found in them count. Rows without a label are ignored.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -212,14 +233,25 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_marks: int = 50_000) ->
         return ToxicityModel()
     if rows > max_rows:
         labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (max_rows << 20) // rows)
-    sample = stored(spark, labelled, "labelled-texts")
+    half = F.coalesce(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)), F.lit(0)).cast("int")
+    sample = stored(spark, labelled.withColumn("half", half), "labelled-texts")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    found = [
+        sample.filter(F.col("half") == h)
+        .mapInArrow(_count_marks, "mark string, toxic long, clean long")
+        .withColumn("half", F.lit(h))
+        for h in (0, 1)
+    ]
+    first = F.col("half") == 0
     counts = stored(
         spark,
-        sample.mapInArrow(_count_marks, "mark string, toxic long, clean long")
-        .groupBy("mark")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        found[0].union(found[1]).groupBy("mark").agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.sum(F.when(first, F.col("toxic")).otherwise(0)).alias("toxic_0"),
+            F.sum(F.when(first, F.col("clean")).otherwise(0)).alias("clean_0"),
+        ),
         "mark-counts",
     )
 
@@ -242,8 +274,6 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_marks: int = 50_000) ->
         .withColumn("strength", F.expr(f"2 * ({ratio})"))
         .withColumn("weight", F.expr(f"ln((toxic + 0.1) / ({n_toxic} + 0.2) / ((clean + 0.1) / ({n_clean} + 0.2)))"))
         .filter((F.col("strength") >= LEAST_EVIDENCE) & (F.col("weight") > LEAST_WEIGHT))
-        .orderBy(F.desc("strength"), "mark")
-        .limit(max_marks)
     )
     chosen = stored(spark, chosen, "toxic-marks")
     model = ToxicityModel(weights={r.mark: r.weight for r in chosen.select("mark", "weight").collect()})
@@ -251,24 +281,43 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_marks: int = 50_000) ->
     common = counts.select("mark", ((F.col("toxic") + F.col("clean")) / (1.0 * (n_toxic + n_clean))).alias("n"))
     hidden = chosen.select("mark", (F.col("toxic") * 1000.0 / n_toxic).alias("n"))
     model.letters = _letter_model(common.union(hidden))
-    _fit_curve(model, sample)
+    _fit_curve(model, sample, counts, n_toxic / (n_toxic + n_clean))
     return model
 
 
-def _fit_curve(model: ToxicityModel, sample: DataFrame) -> None:
-    """Logistic regression of the label on the evidence, by Newton steps halved until they help.
+def _tones(words: pd.DataFrame, toxic: pd.Series, clean: pd.Series, share: float) -> dict[str, float]:
+    """How much more often than others each word is in toxic texts (log), drawn to 0 for rare words."""
+    known = toxic + clean >= TONE_TEXTS
+    tone = np.log((toxic + NEUTRAL_TEXTS) / ((toxic + clean) * share + NEUTRAL_TEXTS))
+    return dict(zip(words.word[known], tone[known], strict=True))
+
+
+def _fit_curve(model: ToxicityModel, sample: DataFrame, counts: DataFrame, share: float) -> None:
+    """Logistic regression of the label on evidence and tone, by Newton steps halved until they help.
 
     The curve rises with the logarithm of the evidence, so that a few texts with very much don't bend it.
+    The tone of each half of the texts is told by the words of the other half.
     """
-    rows = score(sample, model).select("evidence", "toxic").toPandas()  # max_rows pairs of numbers
-    x = np.stack([np.ones(len(rows)), np.log1p(rows.evidence)])
+    words = (
+        counts.filter(F.col("mark").endswith("$") & (F.col("toxic") + F.col("clean") >= TONE_TEXTS))
+        .select(F.expr("left(mark, length(mark) - 1)").alias("word"), "toxic", "clean", "toxic_0", "clean_0")
+        .toPandas()  # words that several of the max_rows texts have
+    )
+    others = [(words.toxic - words.toxic_0, words.clean - words.clean_0), (words.toxic_0, words.clean_0)]
+    read = []
+    for half, (toxic, clean) in enumerate(others):
+        model.tones = _tones(words, toxic, clean, share)
+        read.append(score(sample.filter(F.col("half") == half), model).select("evidence", "tone", "toxic").toPandas())
+    model.tones = _tones(words, words.toxic, words.clean, share)
+    rows = pd.concat(read)  # max_rows triples of numbers
+    x = np.stack([np.ones(len(rows)), np.log1p(rows.evidence), rows.tone])
     sign = np.where(rows.toxic == 1, 1.0, -1.0)
-    pull = np.diag([1e-3, 1e-1])
+    pull = np.diag([1e-3, 1e-1, 1.0])
 
     def loss(w: np.ndarray) -> float:
         return float(np.logaddexp(0, -sign * (w @ x)).sum() + w @ pull @ w / 2)
 
-    w = np.zeros(2)
+    w = np.zeros(3)
     for _ in range(100):
         p = 1 / (1 + np.exp(-sign * (w @ x)))
         slope = x @ (-sign * (1 - p)) + pull @ w
@@ -278,29 +327,36 @@ def _fit_curve(model: ToxicityModel, sample: DataFrame) -> None:
         w = w - step
         if np.abs(step).max() < 1e-6:
             break
-    model.base, model.slope = float(w[0]), float(max(w[1], 0.0))
+    model.base, model.slope, model.lean = float(w[0]), float(max(w[1], 0.0)), float(max(w[2], 0.0))
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``df`` with toxicity (0 to 1), evidence and toxic_marks (words and beginnings found)."""
+    """``df`` with toxicity (0 to 1), evidence, tone and toxic_marks (words and beginnings found)."""
     spark = df.sparkSession
     ship_package(spark)
-    sent = spark.sparkContext.broadcast((model.weights, model.letters, model.slope, model.base))  # by max_marks
+    # As large as the vocabulary of the texts that the model was fitted on.
+    sent = spark.sparkContext.broadcast(
+        (model.weights, model.letters, model.slope, model.base, model.tones, model.lean)
+    )
     added = {
-        "toxicity": T.DoubleType(), "evidence": T.DoubleType(), "toxic_marks": T.ArrayType(T.StringType()),
-    }
+        "toxicity": T.DoubleType(),
+        "evidence": T.DoubleType(),
+        "tone": T.DoubleType(),
+        "toxic_marks": T.ArrayType(T.StringType()),
+    }
     kept = [f for f in df.schema.fields if f.name not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicityModel(*sent.value)
         for batch in slices(batches, text):
-            found = [own.evidence(t.as_py()) for t in batch.column(text)]
+            found = [own.read(t.as_py()) for t in batch.column(text)]
             yield pa.RecordBatch.from_arrays(
                 [
                     *[batch.column(f.name) for f in kept],
-                    pa.array([own.probability(e) for e, _ in found], pa.float64()),
-                    pa.array([e for e, _ in found], pa.float64()),
-                    pa.array([m for _, m in found], pa.list_(pa.string())),
+                    pa.array([own.probability(e, tone) for e, _, tone in found], pa.float64()),
+                    pa.array([e for e, _, _ in found], pa.float64()),
+                    pa.array([tone for _, _, tone in found], pa.float64()),
+                    pa.array([m for _, m, _ in found], pa.list_(pa.string())),
                 ],
                 [*[f.name for f in kept], *added],
             )

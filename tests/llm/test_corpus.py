@@ -244,6 +244,25 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).probability(3.0) == 0
 
 
+def test_harmless_texts_differ_by_their_tone(spark):
+    # Made-up labels: an insult marks most toxic texts, and "grumble" is merely commoner in them.
+    rows = [
+        (f"{prose(20)}{' grumble' * (i % 4 == 0 or i % 5 == 0)}{' idiot' * (i % 8 == 0)}", int(i % 4 == 0))
+        for i in range(800)
+    ]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    neutral, leaning, insult = (model.probability(*model.read(t)[::2]) for t in ("", "grumble", "idiot"))
+    assert neutral < leaning < insult
+    assert model.read(None) == model.read("") == (0, [], 0.0)
+
+
+def test_labels_are_picked_before_texts_are_read(spark):
+    labels = spark.createDataFrame([(i // 2, i % 2) for i in range(100)] + [(None, 1), (7, None)], "id long, toxic int")
+    picked = toxicity.pick_labels(labels, "id", 30).collect()
+    assert len(picked) == 30 and picked == toxicity.pick_labels(labels.repartition(7), "id", 30).collect()
+    assert toxicity.pick_labels(labels, "id", 1000).count() == 101
+
+
 def test_more_evidence_always_scores_higher():
     model = toxicity.ToxicityModel(slope=3.0, base=-5.0)
     scores = [model.probability(evidence) for evidence in (0.0, 5.0, 20.0, 21.0, 60.0, 200.0)]
