@@ -44,6 +44,8 @@ LOOKALIKES = {
 }
 SEPARATORS = ".-_*'~^·,:;/\\ "
 PUNCTUATION = ".,;:!?\"'()[]{}<>|/\\%&$#*@+=~^_-–—…«»„“”¿¡`"
+# Signs that stand for no letter: at the ends of a token they don't change what it may spell.
+SILENT = "".join(sign for sign in PUNCTUATION if sign not in LOOKALIKES)
 STEMS = (4, 5, 6)
 # A mark's link with the labels must be this strong (log-likelihood ratio), so that hardly any
 # of a million rare words passes by chance.
@@ -137,12 +139,12 @@ class ToxicityModel:
         if not plain.isalpha() or len(plain) < len(token) or STRETCHED.search(plain):
             letters = sum("a" <= c <= "z" for c in token)
             if letters and len(plain) > 1:
-                both = dict.fromkeys((token, plain))
+                both = dict.fromkeys((token.strip(SILENT), plain))
                 words += [self.restore(t) for t in both if not t.isalpha() or STRETCHED.search(t)]
         found = [m for w in words for m in marks(w) if m in self.weights]
         best = sorted(found, key=self.weights.__getitem__)[-1:]
         inside = self.words_in(words[-1]) if len(words) > 1 and SPELLED.fullmatch(plain) else []
-        return max(best, inside, key=lambda known: sum(self.weights[m] for m in known))
+        return max(best, inside, key=lambda known: sum(self.weights[m] for m in known)) if inside else best
 
     def read(self, text: str | None) -> tuple[float, list[str], float]:
         """The sum of the weights of a text's different marks, the marks, and the tone of its other words."""
