@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.sources.workspace import stored
+
 # log2 of the distinct-count sketch's registers: exact or nearly so up to thousands of values.
 DISTINCT_SKETCH_SIZE = 14
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
@@ -86,6 +88,8 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = QUANTILE_A
     )
     # k1 and k2 are the 1-based middle ranks (equal for odd n).
     stats = stats.withColumn("k1", F.floor((F.col("n") + 1) / 2)).withColumn("k2", F.floor(F.col("n") / 2) + 1)
+    # Stored, their size is known: Spark sends them to the rows instead of shuffling all rows on a few keys.
+    stats = stored(df.sparkSession, stats, "group-bounds")
     joined = join_on_key(rows, stats.select(key, "lo", "hi"), key)
     below = joined.groupBy(key).agg(F.sum((F.col("v") < F.col("lo")).cast("long")).alias("below"))
     band = (

@@ -21,6 +21,23 @@ from talentlake.operators import clean
 from talentlake.vocab import DEFAULT_BENEFITS, DEFAULT_SENIORITY, ROLES
 
 
+def normalize(
+    distinct: DataFrame,
+    as_of,
+    seniority_default: str = DEFAULT_SENIORITY,
+    benefits_default: str = DEFAULT_BENEFITS,
+) -> DataFrame:
+    """The rules after de-duplication, row by row, so that batches and streams share them."""
+    return (
+        distinct.withColumn("empresa", T.upper_text("empresa"))
+        .withColumn("data_publicacao", T.normalize_published("data_publicacao", as_of))
+        .withColumn("modelo_contrato", T.normalize_contract("modelo_contrato"))
+        .fillna({"nivel_experiencia": seniority_default})
+        .withColumn("localizacao", T.normalize_location("localizacao"))
+        .fillna({"beneficios": benefits_default})
+    )
+
+
 def build_silver(
     bronze: DataFrame,
     as_of,
@@ -40,13 +57,5 @@ def build_silver(
     titled = bronze.withColumn("nome_vaga", T.fold_accents("nome_vaga"))
     roles_only = clean.filter_roles(titled, roles, ignore_case)
     folded = clean.fold_accents(roles_only, [c for c in text_cols if c != "nome_vaga"])
-    distinct = folded.dropDuplicates()
-    cleaned = (
-        distinct.withColumn("empresa", T.upper_text("empresa"))
-        .withColumn("data_publicacao", T.normalize_published("data_publicacao", as_of))
-        .withColumn("modelo_contrato", T.normalize_contract("modelo_contrato"))
-        .fillna({"nivel_experiencia": seniority_default})
-        .withColumn("localizacao", T.normalize_location("localizacao"))
-        .fillna({"beneficios": benefits_default})
-    )
+    cleaned = normalize(folded.dropDuplicates(), as_of, seniority_default, benefits_default)
     return cleaned.select(*[F.col(c) for c in columns])

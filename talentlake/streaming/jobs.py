@@ -10,9 +10,10 @@ from talentlake.functions import text as T
 from talentlake.operators import clean
 from talentlake.operators import extract as X
 from talentlake.plans.extraction import flatten
+from talentlake.plans.silver import normalize
 from talentlake.schema import BRONZE_SCHEMA, DETAIL_PAGES_SCHEMA, EXTRACTED_FIELDS, TEXT_COLUMNS
 from talentlake.sources.tables import empty_as_null, table_path
-from talentlake.vocab import DEFAULT_BENEFITS, DEFAULT_SENIORITY, ROLES
+from talentlake.vocab import ROLES
 
 STREAM_POSTING_COLUMNS = ["page_id", "site", "url", "crawl_day", *EXTRACTED_FIELDS, "beneficios", "descricao_vaga"]
 MARKET_DIMENSIONS = ["localizacao", "modelo_contrato", "nivel_experiencia"]
@@ -131,15 +132,7 @@ def streaming_silver(bronze: DataFrame, as_of, roles=ROLES) -> DataFrame:
     kept = clean.filter_roles(titled, roles)
     folded = clean.fold_accents(kept, [c for c in TEXT_COLUMNS if c != "nome_vaga"])
     distinct = folded.withColumn("__digest", row_digest(folded.columns)).dropDuplicates(["id", "__digest"])
-    return (
-        distinct.drop("__digest")
-        .withColumn("empresa", T.upper_text("empresa"))
-        .withColumn("data_publicacao", T.normalize_published("data_publicacao", as_of))
-        .withColumn("modelo_contrato", T.normalize_contract("modelo_contrato"))
-        .fillna({"nivel_experiencia": DEFAULT_SENIORITY})
-        .withColumn("localizacao", T.normalize_location("localizacao"))
-        .fillna({"beneficios": DEFAULT_BENEFITS})
-    )
+    return normalize(distinct.drop("__digest"), as_of)
 
 
 def market_counts(silver: DataFrame) -> DataFrame:
