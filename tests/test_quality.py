@@ -83,6 +83,25 @@ def test_small_made_up_rows_match_brute_force(spark, scratch):
     assert {r.id: (r.group_id, r.group_size) for r in groups.collect()} == brute_groups([r[0] for r in ROWS], truth)
 
 
+def test_texts_that_share_half_their_words_are_no_candidates(spark, scratch):
+    # Made-up texts: 40 words common to all and 20 of their own, but the last two, which differ in one.
+    texts = [" ".join([f"c{j}" for j in range(40)] + [f"w{i}x{j}" for j in range(20)]) for i in range(300)]
+    df = spark.createDataFrame([*enumerate(texts), (300, texts[299] + " more")], "id long, descricao_vaga string")
+    nodes, _ = similarity.similarity_nodes(spark, df, scratch)
+    found = {tuple(r) for r in similarity.candidate_pairs(spark, nodes, scratch).collect()}
+    assert (299, 300) in found and len(found) < 10
+
+
+@pytest.mark.parametrize("limit", [2, 3])
+def test_pairs_of_a_crowded_bucket(spark, scratch, monkeypatch, limit):
+    monkeypatch.setattr(similarity, "BUCKET_NODES", limit)
+    # Made-up texts that share most words with their neighbours; up to four steps apart they are similar.
+    texts = [(i, " ".join(f"w{j}" for j in range(i, i + 40))) for i in range(60)]
+    df = spark.createDataFrame(texts, "id long, descricao_vaga string")
+    got = sorted((r.id_a, r.id_b) for r in similarity.near_duplicate_pairs(spark, df, f"{scratch}/p").collect())
+    assert got == [(i, j) for i in range(60) for j in range(i + 1, min(i + 5, 60))]
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_tables_match_brute_force(spark, data_dir, name):
     import pyarrow.parquet as pq
