@@ -100,6 +100,8 @@ def test_pairs_of_a_crowded_bucket(spark, scratch, monkeypatch, limit):
     df = spark.createDataFrame(texts, "id long, descricao_vaga string")
     got = sorted((r.id_a, r.id_b) for r in similarity.near_duplicate_pairs(spark, df, f"{scratch}/p").collect())
     assert got == [(i, j) for i in range(60) for j in range(i + 1, min(i + 5, 60))]
+    groups = similarity.duplicate_groups(spark, df, f"{scratch}/g")
+    assert {(r.group_id, r.group_size) for r in groups.collect()} == {(0, 60)}
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
