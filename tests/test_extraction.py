@@ -7,6 +7,7 @@ import html
 import datetime
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from talentlake.functions import html as H
 from talentlake.operators import extract as X
@@ -220,3 +221,21 @@ def test_reject_reasons_count_each_missing_element(spark):
     ])
     got = {(r.site, r.element): r.pages for r in X.reject_reasons(X.with_posting_fields(X.parse_detail_pages(pages))).collect()}
     assert got == {("A", "title"): 2, ("A", "location"): 1, ("B", "company"): 1}
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark):
+    class Parsed(dict):
+        alive = 0
+
+        def __init__(self):
+            Parsed.alive += 1
+            super().__init__(alive=str(Parsed.alive))
+
+        def __del__(self):
+            Parsed.alive -= 1
+
+    pages = frame(spark, [(i, "A", 1, i, "made up") for i in range(5000)]).select("page_id", "site", "html").repartition(8)
+    schema = StructType([*pages.schema.fields[:2], StructField("alive", StringType())])
+    rows = X.parse_pages(pages, schema, lambda site, html: Parsed(), lambda text: {"alive": text}).collect()
+    assert sorted(r.page_id for r in rows) == list(range(5000))
+    assert max(int(r.alive) for r in rows) <= 2 * X.PAGES_AT_A_TIME
