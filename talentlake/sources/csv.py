@@ -3,8 +3,8 @@
 A field holding ';', a quote or a line break is quoted with quotes doubled.
 Null and '' are both written as an empty field, so both read back as null.
 Leading and trailing spaces are written as they are. Records may span
-lines, so the reader runs in multi-line mode; such files cannot be split,
-which is why the writer keeps one part file per partition.
+lines, so the reader runs in multi-line mode. One task reads such a file whole,
+so the writer starts a new file after ``ROWS_PER_FILE`` rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from talentlake.schema import RAW_SCHEMA
 
+ROWS_PER_FILE = 10_000
+
 CSV_OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -41,7 +43,7 @@ _READ_OPTIONS = {
 
 def write_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write posting rows as landing CSV into the folder ``path``."""
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = RAW_SCHEMA) -> DataFrame:

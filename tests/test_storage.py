@@ -167,3 +167,9 @@ def test_refresh_never_returns_the_gold_of_other_pages(spark, scratch):
     # A run that stopped goes on only for the same pages.
     run_pipeline(spark, one, f"{scratch}/stopped", "2024-11-13", stop_after="landing")
     assert [r.nome_vaga for r in run_pipeline(spark, two, f"{scratch}/stopped", "2024-11-13").collect()] == ["Data Analyst"]
+
+
+def test_landing_files_stay_small_enough_for_one_task(spark, scratch):
+    write_raw_csv(spark.range(25_000).coalesce(1), f"{scratch}/csv")
+    assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 3
+    assert read_raw_csv(spark, f"{scratch}/csv", "id long").distinct().count() == 25_000
