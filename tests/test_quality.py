@@ -92,6 +92,15 @@ def test_texts_that_share_half_their_words_are_no_candidates(spark, scratch):
     assert (299, 300) in found and len(found) < 10
 
 
+def test_texts_are_split_once(spark, scratch, monkeypatch):
+    written = []
+    write = similarity.write_layer
+    monkeypatch.setattr(similarity, "write_layer", lambda df, path: (written.append(df), write(df, path)))
+    similarity.similarity_nodes(spark, spark.createDataFrame(ROWS, "id long, descricao_vaga string"), scratch)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in written]
+    assert sum(plan.count("split(") for plan in plans) == 1
+
+
 @pytest.mark.parametrize("limit", [2, 3])
 def test_pairs_of_a_crowded_bucket(spark, scratch, monkeypatch, limit):
     monkeypatch.setattr(similarity, "BUCKET_NODES", limit)
