@@ -2,8 +2,10 @@
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
@@ -101,6 +103,18 @@ def test_texts_are_split_once(spark, scratch, monkeypatch):
     assert sum(plan.count("split(") for plan in plans) == 1
 
 
+def test_chains_of_many_near_rows_need_little_memory():
+    # Made-up nodes of one bucket, all alike: 12.5 million pairs, joined by 4,999 links.
+    count = 5000
+    same = np.zeros(count, np.int64)
+    rows = pa.table({"key": same, "node": np.arange(count), "n": (same + 50).astype(np.int32), "s1": same, "s2": same})
+    tracemalloc.start()
+    a, b = similarity.near_in_buckets(rows, 0.8, chains=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (a == 0).all() and list(b) == list(range(1, count)) and peak < 100e6
+
+
 @pytest.mark.parametrize("limit", [2, 3])
 def test_pairs_of_a_crowded_bucket(spark, scratch, monkeypatch, limit):
     monkeypatch.setattr(similarity, "BUCKET_NODES", limit)
