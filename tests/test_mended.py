@@ -1,5 +1,6 @@
 """Cases that earlier versions got wrong; all rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from talentlake.functions.text import normalize_published
@@ -54,3 +55,20 @@ def test_page_stream_reads_a_table_of_many_files(spark, data_dir, scratch):
         query = page_stream(spark, folder).writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
         drain(query)
         assert spark.table(f"`{name}`").count() == pages.count()
+
+
+
+
+@pytest.mark.parametrize("step", [
+    lambda df: extract.parse_detail_pages(df),
+])
+def test_long_texts_go_to_python_in_small_batches(spark, step):
+    limit, pages = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.createDataFrame([], DETAIL_PAGES_SCHEMA)
+    before = spark.conf.get(limit)
+    try:
+        for own, want in (("10000", "2000"), ("0", "2000"), ("500", "500")):
+            spark.conf.set(limit, own)
+            step(pages)
+            assert spark.conf.get(limit) == want
+    finally:
+        spark.conf.set(limit, before)
