@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from talentlake.session import ship_package
+from talentlake.session import prepare_workers
 from talentlake.vocab import (
     CONTRACT_CLT,
     CONTRACT_INTERNSHIP,
@@ -77,7 +77,7 @@ def fold_accents(c) -> Column:
     Runs as an Arrow UDF: batches of strings are normalized and cleaned by
     Arrow compute kernels without turning values into Python objects.
     """
-    ship_package()
+    prepare_workers()
     return _fold_arrow(F.col(c) if isinstance(c, str) else c)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from talentlake.functions.text import normalize_published
+from talentlake.functions.text import fold_accents, normalize_published
 from talentlake.operators import extract, sketches
 from talentlake.operators.graph import connected_components
 from talentlake.plans import incremental
@@ -60,6 +60,7 @@ def test_page_stream_reads_a_table_of_many_files(spark, data_dir, scratch):
 
 
 @pytest.mark.parametrize("step", [
+    lambda df: df.select(fold_accents("html")),
     lambda df: extract.parse_detail_pages(df),
 ])
 def test_long_texts_go_to_python_in_small_batches(spark, step):
