@@ -33,20 +33,14 @@ def match_skills_substring(df: DataFrame, skills=SKILLS, key: str = "id") -> Dat
 def skills_by_description(df: DataFrame, skills=SKILLS) -> DataFrame:
     """All skill tokens of all rows sharing one description text, sorted.
 
-    Descriptions without a token give no row. Tokens are pre-aggregated per
-    (description, token) before the grouping, so a text shared by many rows
-    sends one count per skill, not one row per occurrence.
+    Descriptions without a token give no row. Rows of one text have the same tokens,
+    so rows are only counted per text, and each text is held once, not once per token.
     """
-    tokens = df.select(
-        "descricao_vaga", F.explode(S.skill_tokens("descricao_vaga", skills)).alias("token")
-    )
-    counted = tokens.groupBy("descricao_vaga", "token").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("descricao_vaga").agg(
-        F.flatten(
-            F.sort_array(F.collect_list(F.struct("token", F.array_repeat("token", F.col("n").cast("int")).alias("r"))))
-            .getField("r")
-        ).alias("skills")
-    )
+    counted = df.groupBy("descricao_vaga").agg(F.count("*").cast("int").alias("n"))
+    tokens = S.skill_tokens("descricao_vaga", skills)
+    return counted.select(
+        "descricao_vaga", F.sort_array(F.flatten(F.array_repeat(tokens, F.col("n")))).alias("skills")
+    ).filter(F.size("skills") > 0)
 
 
 def _row_skill_sets(gold: DataFrame, *keep: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake.functions.text import fold_accents, normalize_published
-from talentlake.operators import extract, sketches
+from talentlake.operators import extract, skills, sketches
 from talentlake.operators.graph import connected_components
 from talentlake.plans import incremental
 from talentlake.schema import DETAIL_PAGES_SCHEMA, RAW_COLUMNS
@@ -57,6 +57,12 @@ def test_page_stream_reads_a_table_of_many_files(spark, data_dir, scratch):
         assert spark.table(f"`{name}`").count() == pages.count()
 
 
+def test_skills_of_a_text_are_found_without_a_row_per_token(spark):
+    rows = [("python e bigData python",), ("python e bigData python",), ("nada",), (None,)]
+    found = skills.skills_by_description(spark.createDataFrame(rows, "descricao_vaga string"))
+    assert [tuple(r) for r in found.collect()] == [(rows[0][0], ["bigData"] * 2 + ["python"] * 4)]
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
 
 
 @pytest.mark.parametrize("step", [
