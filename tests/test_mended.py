@@ -8,6 +8,7 @@ from talentlake.operators import extract, skills, sketches
 from talentlake.operators.graph import connected_components
 from talentlake.plans import incremental
 from talentlake.schema import DETAIL_PAGES_SCHEMA, RAW_COLUMNS
+from talentlake.sources.tables import in_portions
 from talentlake.streaming.jobs import drain, page_stream
 
 
@@ -64,6 +65,12 @@ def test_skills_of_a_text_are_found_without_a_row_per_token(spark):
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_large_partitions_are_dealt_anew(spark):
+    dealt = in_portions(spark.range(1000).coalesce(1), 100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 200
+    assert in_portions(spark.range(100).coalesce(1), 100).rdd.getNumPartitions() == 1
+
 
 @pytest.mark.parametrize("step", [
     lambda df: df.select(fold_accents("html")),
