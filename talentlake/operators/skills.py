@@ -129,11 +129,14 @@ def telling_phrases(postings: DataFrame, min_percent: int = 1, skills=SKILLS) ->
     ours, others = sizes.get(True, 0), sizes.get(False, 0)
     # Lists of words between punctuation marks, then every phrase of each.
     pieces = r"""transform(split(text, '(?U)[^\\p{L}\\p{Nd}\\s]+'), p -> filter(split(p, '(?U)\\s+'), w -> w <> ''))"""
-    phrases = f"""array_distinct(flatten(flatten(transform({pieces}, w -> transform(sequence(1, 3), k ->
-        IF(size(w) < k, CAST(array() AS array<string>),
-           transform(sequence(1, size(w) - k + 1), i -> array_join(slice(w, i, k), ' '))))))))"""
+    # A phrase that would run past the end of its list is null.
+    phrases = f"""array_distinct(flatten(transform({pieces}, w -> concat(
+        w,
+        transform(w, (x, i) -> concat(x, ' ', get(w, i + 1))),
+        transform(w, (x, i) -> concat(x, ' ', get(w, i + 1), ' ', get(w, i + 2)))))))"""
     counts = (
         postings.select("data", F.explode(F.expr(phrases)).alias("phrase"))
+        .filter(F.col("phrase").isNotNull())
         .groupBy("phrase")
         .agg(F.count_if("data").alias("data_postings"), F.count_if(~F.col("data")).alias("other_postings"))
         .filter(F.col("data_postings") * 100 >= ours * min_percent)
